@@ -24,7 +24,7 @@ NUMERIC = {"start_ms", "duration_ms", "category", "traffic"}
 # Reasons, in the order they are tested.
 ERRORS = ["null_value", "bad_utf8", "too_few_fields", "bad_start", "bad_duration", "empty_user"]
 
-_WHOLE = r"^[+-]?[0-9]+$"
+_WHOLE = r"^[+-]?[0-9]+\z"
 
 POSITION = ["topic", "partition_id", "msg_offset"]
 

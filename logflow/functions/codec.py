@@ -12,8 +12,3 @@ def be_int64(value: Column) -> Column:
     signed, so no Python runs per row."""
     return F.when(F.length(value) == 8, F.conv(F.hex(value), 16, -10).cast("bigint"))
 
-
-def int64_be(num: Column) -> Column:
-    """``bigint`` to its 8-byte big-endian form (the inverse of
-    :func:`be_int64`)."""
-    return F.unhex(F.lpad(F.conv(num.cast("string"), 10, 16), 16, "0"))

@@ -18,7 +18,7 @@ def strip_field(col: Column) -> Column:
 
 
 def drop_one_trailing_cr(col: Column) -> Column:
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, "\r\\z", "")
 
 
 def split_tokens(col: Column, sep: str = ",") -> Column:
@@ -29,7 +29,7 @@ def split_tokens(col: Column, sep: str = ",") -> Column:
     lines follow. Inner empty tokens, spaces and case are kept.
     """
     esc = re.escape(sep)
-    stripped = F.regexp_replace(col, f"({esc})+$", "")
+    stripped = F.regexp_replace(col, f"({esc})+\\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

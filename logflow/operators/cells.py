@@ -122,7 +122,7 @@ def scan_cells(
     return out.select("row_key", "family", "qualifier", "cell_value", "cell_ts")
 
 
-HOUR_KEY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})[-_](.+)$"
+HOUR_KEY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})[-_](.+)\z"
 
 
 def hourly_counter_report(cells: DataFrame) -> DataFrame:

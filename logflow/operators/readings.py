@@ -40,7 +40,7 @@ def parse_scoring_lines(lines: DataFrame) -> DataFrame:
     nums = parse_numbers(F.slice(fields, 2, N_FEATURES))
     parsed = lines.select(
         F.size(fields).alias("_n"),
-        F.when(sid.rlike(r"^[+-]?[0-9]+$"), sid.try_cast("bigint")).alias("sample_id"),
+        F.when(sid.rlike(r"^[+-]?[0-9]+\z"), sid.try_cast("bigint")).alias("sample_id"),
         nums.alias("features"),
     )
     return parsed.where(

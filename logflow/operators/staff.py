@@ -17,7 +17,7 @@ STAFF_SCHEMA = StructType(
     ]
 )
 
-_WHOLE = r"^[+-]?[0-9]+$"
+_WHOLE = r"^[+-]?[0-9]+\z"
 
 
 def _int_field(text) -> F.Column:
