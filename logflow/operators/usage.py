@@ -30,11 +30,13 @@ def compact_day_label(ts) -> F.Column:
 def valid_positions(messages: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
     """Valid messages with the parsed ``fields``, each log position once.
 
-    The projection is narrowed before the de-duplicating shuffle, so only the
-    position and the fields a job needs cross the network.
+    Copies of a position are identical rows, so de-duplicating the narrowed
+    (position, fields) rows is the same as keeping one row per position; as a
+    plain ``distinct`` it runs as a hash aggregate with map-side combining, and
+    only the position and the fields a job needs cross the network.
     """
     keep = POSITION + (keep or [])
-    return valid_access(messages, fields=fields, keep=keep).dropDuplicates(POSITION)
+    return valid_access(messages, fields=fields, keep=keep).distinct()
 
 
 def user_time(valid: DataFrame, grain: str) -> DataFrame:

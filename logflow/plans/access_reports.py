@@ -31,8 +31,8 @@ def _valid_with_province(spark: SparkSession, base: str, fields: list[str]) -> D
 def access_parse_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Every archived position once, parsed into the typed access log, with
     ``error`` naming why a line is invalid (null when valid)."""
-    parsed = parse_access(_messages(spark, base), keep=POSITION)
-    return parsed.dropDuplicates(POSITION)
+    # Copies of a position are identical rows: distinct keeps one of each.
+    return parse_access(_messages(spark, base), keep=POSITION).distinct()
 
 
 def user_time_counters(spark: SparkSession, base: str) -> DataFrame:
