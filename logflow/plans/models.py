@@ -117,3 +117,20 @@ def fault_label_report(spark: SparkSession, base: str) -> DataFrame:
     return classes.groupBy("cls").agg(F.count(F.lit(1)).alias("rows")).select(
         "cls", rd.class_message(F.col("cls")).alias("message"), "rows"
     )
+
+
+def saved_model_inference(spark: SparkSession, base: str, bundle_path: str | None = None) -> DataFrame:
+    """Score every valid reading with a neural-network bundle loaded once per
+    worker. Without ``bundle_path`` a bundle is first trained (a multilayer
+    perceptron on the readings that have a true class) and saved to the
+    shared work folder; predictions are written and read back."""
+    from logflow.operators.bundles import fit_mlp_bundle, score_with_bundle
+
+    feats = scoring_features(spark, base)
+    if bundle_path is None:
+        bundle_path = new_work_dir(spark, "mlp_bundle") + "/model.npz"
+        fit_mlp_bundle(feats, label_classes(spark, base), bundle_path)
+    preds = score_with_bundle(feats, bundle_path, rd.N_FEATURES).select("sample_id", "cls")
+    out = new_work_dir(spark, "bundle_predictions")
+    preds.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -94,3 +94,27 @@ def test_distinct_users_estimate_within_bound(spark):
     for r in distinct_users_approx(df).collect():
         exact = len({f"u{i % 5000}" for i in range(60000) if f"2026-11-0{1 + i % 3}" == r.day})
         assert abs(r.users_estimate - exact) <= 0.05 * exact
+
+
+def test_bundle_scoring_matches_spark_mlp(spark, tmp_path):
+    """The NumPy forward pass of an exported bundle predicts what the fitted
+    pyspark.ml model predicts."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    from logflow.operators.bundles import export_mlp, score_with_bundle
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(300):
+        c = i % 3
+        rows.append((i, [c + rnd.gauss(0, 0.3) for _ in range(4)], c))
+    df = spark.createDataFrame(rows, "sample_id bigint, features array<double>, cls int")
+    train = df.select(array_to_vector("features").alias("v"), F.col("cls").cast("double").alias("label"))
+    model = MultilayerPerceptronClassifier(featuresCol="v", layers=[4, 5, 3], seed=1, maxIter=100).fit(train)
+    path = str(tmp_path / "b.npz")
+    export_mlp(model, [0.0] * 4, [1.0] * 4, path)
+    ours = {r.sample_id: r.cls for r in score_with_bundle(df, path, 4).collect()}
+    theirs = model.transform(df.select("sample_id", array_to_vector("features").alias("v")))
+    expected = {r.sample_id: int(r.prediction) for r in theirs.collect()}
+    assert ours == expected
