@@ -68,11 +68,40 @@ def parse_access(messages: DataFrame, keep: list[str] | None = None, fields: lis
     ``keep`` lists input columns to carry (default: the message position and
     ``log_time``); ``fields`` limits the parsed columns to what a job needs, so
     the projection stays narrow before any shuffle.
+
+    The line is split once per row: the trimmed fields are built in one
+    projection and the typed columns come out of a one-row ``inline``, which
+    the optimizer does not inline back into later filters (a filter on
+    ``error`` would otherwise repeat the split for every field it tests).
     """
     keep = keep if keep is not None else POSITION + ["log_time"]
-    cols = access_columns(F.col("msg_value"))
     wanted = fields if fields is not None else FIELDS[:1] + ["ts"] + FIELDS[1:]
-    return messages.select(*keep, *[cols[n].alias(n) for n in wanted], cols["error"].alias("error"))
+    line = decoded_value(F.col("msg_value"))
+    parts = F.split(line, "\t", -1)
+    split_once = messages.select(
+        *keep,
+        F.col("msg_value").isNull().alias("_null"),
+        line.isNull().alias("_undecodable"),
+        F.size(parts).alias("_n"),
+        F.array(*[strip_field(F.get(parts, i)) for i in range(len(FIELDS))]).alias("_f"),
+    )
+    f = F.col("_f")
+    enough = F.col("_n") >= 9
+    typed: dict[str, Column] = {}
+    for i, name in enumerate(FIELDS):
+        v = F.get(f, i)
+        typed[name] = F.when(enough, whole_number(v) if name in NUMERIC else v)
+    typed["ts"] = F.timestamp_millis(typed["start_ms"])
+    error = (
+        F.when(F.col("_null"), "null_value")
+        .when(F.col("_undecodable"), "bad_utf8")
+        .when(~enough, "too_few_fields")
+        .when(typed["start_ms"].isNull(), "bad_start")
+        .when(typed["duration_ms"].isNull(), "bad_duration")
+        .when(typed["user_name"] == "", "empty_user")
+    )
+    row = F.struct(*[typed[n].alias(n) for n in wanted], error.alias("error"))
+    return split_once.select(*keep, F.inline(F.array(row)))
 
 
 def valid_access(messages: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
