@@ -44,7 +44,7 @@ def _forward(bundle, x: np.ndarray) -> np.ndarray:
     for i in range(n_layers):
         z = h @ bundle[f"w{i}"].T + bundle[f"b{i}"]
         if i < n_layers - 1:
-            h = 1.0 / (1.0 + np.exp(-z))
+            h = 1.0 / (1.0 + np.exp(-np.clip(z, -500.0, 500.0)))
         else:
             z = z - z.max(axis=1, keepdims=True)
             e = np.exp(z)
