@@ -123,7 +123,9 @@ def staff_csv_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     from logflow.streaming.runner import run_available
 
     out, ck = _work(spark, "staff_csv")
-    schema = STAFF_SCHEMA.add("year", "int")
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    schema = StructType(STAFF_SCHEMA.fields + [StructField("year", IntegerType())])
     rows = stream_csv(spark, folder, schema)
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", ck)
     run_available(writer)
