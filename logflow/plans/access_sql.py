@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the access-log jobs, used by the tests
+"""Check SQL (DuckDB dialect) for the access-log jobs, used by the tests
 to check the Spark jobs on the stored tables. Each constant is named for what
 it computes; the shared common-table expressions come first."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cell-store jobs."""
+"""Check SQL (DuckDB dialect) for the cell-store jobs."""
 
 CELL_UPSERT_SQL = """
 WITH puts AS (

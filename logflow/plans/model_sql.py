@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model jobs whose output is exact."""
+"""Check SQL (DuckDB dialect) for the model jobs whose output is exact."""
 
 READINGS_CTE = r"""
 WITH f AS (

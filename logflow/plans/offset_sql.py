@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the offset jobs."""
+"""Check SQL (DuckDB dialect) for the offset jobs."""
 
 from logflow.plans.access_sql import PARSED_POSITIONS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staff CSV jobs."""
+"""Check SQL (DuckDB dialect) for the staff CSV jobs."""
 
 STAFF_ROWS_CTE = r"""
 WITH lines AS (SELECT path, line, string_split(line, ',') AS f FROM staff_lines WHERE trim(line) <> ''),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the word jobs."""
+"""Check SQL (DuckDB dialect) for the word jobs."""
 
 # Tokens of each dropped line: one trailing CR removed, split on commas,
 # trailing empty tokens dropped (an empty line gives one empty token).

@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with reference SQL results."""
+"""Multiset comparison of Spark results with check SQL results."""
 
 from __future__ import annotations
 

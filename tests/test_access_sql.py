@@ -1,4 +1,4 @@
-"""Access-log jobs against their reference SQL on the stored tables."""
+"""Access-log jobs against their check SQL on the stored tables."""
 
 import pytest
 
@@ -39,7 +39,7 @@ STREAM_CASES = [
 
 
 @pytest.mark.parametrize("name,job,query", CASES + STREAM_CASES, ids=[c[0] for c in CASES + STREAM_CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, job, query):
+def test_matches_check_sql(spark, sf_dir, duck, name, job, query):
     got = job(spark, sf_dir).collect()
     want = duck.execute(query).fetchall()
     assert_same_rows(got, want)
