@@ -19,3 +19,20 @@ def test_heavy_hitters_error_and_coverage(spark, sf_dir, duck):
     assert all(abs(true[w] - e) <= 0.001 * n for w, e in est.items())
     twentieth = sorted(true.values(), reverse=True)[19]
     assert all(w in est for w, c in true.items() if c > twentieth + 0.002 * n)
+
+
+def test_kmeans_fit_on_readings_is_a_fixed_point(spark, sf_dir):
+    from logflow.operators import readings as rd
+    from logflow.plans import models
+
+    fit = models.kmeans_fit(spark, sf_dir).collect()
+    centres = [r.centre for r in sorted(fit, key=lambda r: r.cluster)]
+    points = models.readings(spark, sf_dir).select("features")
+    assigned = rd.assign(points, centres).collect()
+    assert sum(r.size for r in fit) == len(assigned) and all(r.size > 0 for r in fit)
+    cost = sum(r.distance for r in assigned)
+    assert abs(cost - fit[0].cost) <= 1e-6 * cost
+    for i, c in enumerate(centres):
+        members = [r.features for r in assigned if r.cluster == i]
+        mean = [sum(v[j] for v in members) / len(members) for j in range(11)]
+        assert all(abs(a - b) <= 1e-6 * max(1.0, abs(b)) for a, b in zip(mean, c))
