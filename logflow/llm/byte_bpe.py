@@ -19,10 +19,12 @@ import base64
 import heapq
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Texts are worked on in blocks of about this many characters, and a worker
 # keeps at most this many pieces, so memory stays bounded.
-BLOCK_CHARS = 2_000_000
-MAX_KNOWN_PIECES = 400_000
+BLOCK_CHARS = 1_000_000
+MAX_KNOWN_PIECES = 300_000
 
 NO_MERGE = 1 << 32
 
@@ -49,6 +51,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class PieceEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         # Every merge there is: the ids of two tokens, packed into one number, and the rank of their union.
         self.merges = {
             left << 32 | right: rank
@@ -151,6 +154,9 @@ class PieceEncoder:
                 del self.known[piece]
         return packed
 
+    def decode(self, packed: bytes) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I")))
+
 
 def _blocks(texts: pd.Series) -> Iterator[list[str | None]]:
     block, chars = [], 0
@@ -163,31 +169,26 @@ def _blocks(texts: pd.Series) -> Iterator[list[str | None]]:
     yield block
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(shared: Broadcast) -> PieceEncoder:
+    """One encoder for all tasks that a worker runs for the same job, with the pieces it has learnt."""
+    return PieceEncoder(shared.value)
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """A function that turns a text column into packed ids."""
+    """A function that turns a text column into its packed ``ids`` and the bytes ``decoded`` from them."""
     shared = spark.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = PieceEncoder(shared.value)
+    @F.pandas_udf("ids binary, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = _worker_encoder(shared)
         for texts in batches:
-            yield pd.Series([ids for block in _blocks(texts) for ids in own.encode(block)], dtype=object)
+            ids = [packed for block in _blocks(texts) for packed in own.encode(block)]
+            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(x) for x in ids]})
 
     return encode
 
 
-def decoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """A function that turns packed ids back into the text's UTF-8 bytes."""
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-
-    @F.pandas_udf("binary")
-    def decode(packed: pd.Series) -> pd.Series:
-        token = shared.value.__getitem__
-        return packed.map(lambda ids: b"".join(map(token, memoryview(ids).cast("I"))), na_action="ignore")
-
-    return decode
-
-
 def count_tokens(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")
 
@@ -195,8 +196,8 @@ def count_tokens(ids: Column) -> Column:
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``docs`` with its columns in ``row``, the packed ``ids`` of its text and the bytes they decode to."""
     spark, ranks = docs.sparkSession, read_ranks(rank_file)
-    ids = docs.select(F.struct(*docs.columns).alias("row"), encoder(spark, ranks)(docs["text"]).alias("ids"))
-    return ids.withColumn("decoded", decoder(spark, ranks)("ids"))
+    coded = docs.select(F.struct(*docs.columns).alias("row"), encoder(spark, ranks)(docs["text"]).alias("coded"))
+    return coded.select("row", "coded.*")
 
 
 def token_digests(spark: SparkSession, base: str, rank_file: str | None = None) -> DataFrame:
