@@ -116,7 +116,7 @@ def text_statistics(text: Column) -> Column:
     return _with(_words(text), counts)
 
 
-def _shares(s: Column) -> dict[str, Column]:
+def shares(s: Column) -> dict[str, Column]:
     n_words = F.greatest(s["n_words"], F.lit(1))
     return {
         "symbols_per_word": s["n_symbols"] / n_words,
@@ -134,7 +134,7 @@ def _base_failed(s: Column) -> Column:
 def _with_statistics(docs: DataFrame, carried: list[str]) -> DataFrame:
     row = F.struct(*[docs[c] for c in carried])
     s = docs.select(row.alias("row"), docs["lang"], docs["source"], text_statistics(docs["text"]).alias("s"))
-    return stored(s.withColumn("share", F.struct(*[v.alias(k) for k, v in _shares(F.col("s")).items()])), "quality_statistics")
+    return stored(s.withColumn("share", F.struct(*[v.alias(k) for k, v in shares(F.col("s")).items()])), "quality_statistics")
 
 
 def _cutoffs(sketches: DataFrame) -> DataFrame:
