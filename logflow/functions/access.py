@@ -39,27 +39,8 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE), text.try_cast("bigint"))
 
 
-def access_columns(value: Column) -> dict[str, Column]:
-    """Typed access-log columns and ``error`` for a binary message value."""
-    line = decoded_value(value)
-    parts = F.split(line, "\t", -1)
-    enough = F.size(parts) >= 9
-    raw = {name: strip_field(F.get(parts, i)) for i, name in enumerate(FIELDS)}
-    out: dict[str, Column] = {}
-    for name in FIELDS:
-        v = raw[name]
-        v = whole_number(v) if name in NUMERIC else v
-        out[name] = F.when(enough, v)
-    out["ts"] = F.timestamp_millis(out["start_ms"])
-    out["error"] = (
-        F.when(value.isNull(), "null_value")
-        .when(line.isNull(), "bad_utf8")
-        .when(~enough, "too_few_fields")
-        .when(out["start_ms"].isNull(), "bad_start")
-        .when(out["duration_ms"].isNull(), "bad_duration")
-        .when(out["user_name"] == "", "empty_user")
-    )
-    return out
+# Milliseconds from the year 1 to the year 9999; times outside have no ``ts``.
+TIMESTAMP_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def parse_access(messages: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
@@ -91,7 +72,7 @@ def parse_access(messages: DataFrame, keep: list[str] | None = None, fields: lis
     for i, name in enumerate(FIELDS):
         v = F.get(f, i)
         typed[name] = F.when(enough, whole_number(v) if name in NUMERIC else v)
-    typed["ts"] = F.timestamp_millis(typed["start_ms"])
+    typed["ts"] = F.when(typed["start_ms"].between(*TIMESTAMP_MS), F.timestamp_millis(typed["start_ms"]))
     error = (
         F.when(F.col("_null"), "null_value")
         .when(F.col("_undecodable"), "bad_utf8")
@@ -105,6 +86,9 @@ def parse_access(messages: DataFrame, keep: list[str] | None = None, fields: lis
 
 
 def valid_access(messages: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Valid messages only, with just ``keep`` and the parsed ``fields``."""
+    """Valid messages only, with just ``keep`` and the parsed ``fields``. Where
+    ``ts`` is asked for, a time that no timestamp can hold is in no hour or day
+    and its line is left out."""
     parsed = parse_access(messages, keep=keep, fields=fields)
-    return parsed.where(F.col("error").isNull()).drop("error")
+    valid = parsed.where(F.col("error").isNull()).drop("error")
+    return valid.where(F.col("ts").isNotNull()) if "ts" in fields else valid

@@ -6,12 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction,
-# optional exponent. ``NaN`` and ``Infinity`` do not match.
+# optional exponent. ``NaN`` and ``Infinity`` do not match, and a number too large for a
+# double is not finite either.
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decimal_field(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_numbers(fields: Column) -> Column:

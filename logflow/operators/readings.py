@@ -8,6 +8,7 @@ weight vector) come back to the driver.
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,10 @@ def nearest(points: Column, centres: list[list[float]]) -> tuple[Column, Column]
     return (F.array_position(dists, best) - 1).cast("int"), best
 
 
+# Averages may differ by this much with the order in which Spark adds them up.
+ROUNDING = 1e-9
+
+
 def assign(points: DataFrame, centres: list[list[float]], col: str = "features") -> DataFrame:
     idx, dist = nearest(F.col(col), centres)
     return points.withColumn("cluster", idx).withColumn("distance", dist)
@@ -78,30 +83,37 @@ def _initial_centres(points: DataFrame, k: int, max_iter: int, seed: int, col: s
     from pyspark.ml.functions import array_to_vector
 
     vecs = points.select(array_to_vector(col).alias("v"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v").fit(vecs)
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="v").fit(vecs)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
-def kmeans(points: DataFrame, k: int = 2, max_iter: int = 20, seed: int = 0, col: str = "features", refine_limit: int = 200) -> tuple[list[list[float]], list[int], float]:
+def kmeans(points: DataFrame, k: int = 2, max_iter: int = 20, seed: int = 0, col: str = "features") -> tuple[list[list[float]], list[int], float]:
     """k-means as a fixed point: Spark ML's k-means|| fit, then Lloyd steps
-    until every point is nearest its own centre and each centre is the mean of
-    its points. Returns (centres, sizes, cost)."""
-    centres = _initial_centres(points, k, max_iter, seed, col)
-    sizes: list[int] = []
-    for _ in range(refine_limit):
-        means = _means(assign(points, centres, col), k, col)
-        new = [means[i][0] if i in means else centres[i] for i in range(len(centres))]
-        sizes = [means.get(i, (None, 0))[1] for i in range(len(centres))]
-        if new == centres:
-            break
-        centres = new
-    # Empty clusters are dropped (k-means|| can return duplicate centres when
-    # there are few distinct points).
-    kept = [i for i in range(len(centres)) if sizes[i] > 0]
-    centres = [centres[i] for i in kept]
-    sizes = [sizes[i] for i in kept]
-    cost = assign(points, centres, col).agg(F.sum("distance")).first()[0] or 0.0
-    return centres, sizes, float(cost)
+    until no centre moves by more than rounding. A cluster that runs empty takes
+    the point farthest from its centre, so there are k clusters unless there are
+    fewer distinct points. Returns (centres, sizes, cost)."""
+    points = points.select(col).persist()
+    try:
+        centres = _initial_centres(points, k, max_iter, seed, col)
+        distinct = points.distinct().limit(k).count()
+        while True:
+            assigned = assign(points, centres, col)
+            means = _means(assigned, k, col)
+            new = [means[i][0] for i in sorted(means)]
+            settled = len(new) == len(centres) and all(
+                math.isclose(a, b, rel_tol=ROUNDING, abs_tol=ROUNDING) for c, m in zip(centres, new) for a, b in zip(c, m)
+            )
+            if len(new) < distinct:
+                farthest = assigned.orderBy(F.desc("distance"), col).first()
+                new.append(list(farthest[col]))
+            elif settled:
+                break
+            centres = new
+        sizes = [means[i][1] for i in sorted(means)]
+        cost = assigned.agg(F.sum("distance")).first()[0] or 0.0
+        return centres, sizes, float(cost)
+    finally:
+        points.unpersist()
 
 
 def kmeans_sweep(points: DataFrame, ks=range(1, 11), max_iter: int = 1000, seed: int = 0, col: str = "features") -> list[tuple[int, float, int]]:
@@ -109,15 +121,14 @@ def kmeans_sweep(points: DataFrame, ks=range(1, 11), max_iter: int = 1000, seed:
     number of distinct points is skipped."""
     points = points.select(col).persist()
     try:
-        distinct = points.distinct().count()
+        distinct = points.distinct().limit(max(ks, default=0)).count()
         out = []
         for k in ks:
             if k > distinct:
                 continue
             t0 = time.perf_counter()
             centres, sizes, cost = kmeans(points, k=k, max_iter=max_iter, seed=seed, col=col)
-            if len(centres) == k:
-                out.append((k, cost, int((time.perf_counter() - t0) * 1000)))
+            out.append((k, cost, int((time.perf_counter() - t0) * 1000)))
         return out
     finally:
         points.unpersist()

@@ -1,52 +1,14 @@
-"""Frequent items in bounded memory (Misra-Gries summaries).
-
-Each task folds its tokens, one Arrow batch at a time, into a summary of at
-most ``k`` counters; summaries are merged in Spark by summing counters and
-subtracting the (k+1)-th largest sum. Summaries are mergeable, so the combined
-error of every estimate is at most N / (k + 1) for N tokens, whatever the
-partitioning, and every estimate is a lower bound of the true count.
-"""
+"""Frequent items in bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest, drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    left = counts - cut
-    return left[left > 0]
-
-
-def _summaries(k: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            summary = _reduce(summary, k)
-        yield pd.DataFrame({"word": summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
-
-    return fold
-
-
-def frequent_items(words: DataFrame, k: int, top: int) -> DataFrame:
-    """Up to ``top`` (word, estimate) rows from a k-counter summary."""
-    partial = words.select("word").mapInPandas(_summaries(k), "word string, n bigint")
-    merged = partial.groupBy("word").agg(F.sum("n").alias("n"))
-    # (k+1)-th largest merged counter, found with a distributed top-(k+1).
-    cut = merged.orderBy(F.desc("n")).limit(k + 1).agg(
-        F.when(F.count(F.lit(1)) > k, F.min("n")).otherwise(F.lit(0)).alias("cut")
-    )
-    # ``cut`` is one row: attach it to every counter with a one-row broadcast.
-    reduced = merged.withColumn("_one", F.lit(1)).join(F.broadcast(cut.withColumn("_one", F.lit(1))), "_one")
-    reduced = reduced.select("word", (F.col("n") - F.col("cut")).alias("estimate"))
-    reduced = reduced.where(F.col("estimate") > 0)
-    ranked = reduced.orderBy(F.desc("estimate"), F.asc("word")).limit(top)
-    return ranked.select("word", "estimate")
+def frequent_items(words: DataFrame, top: int, tracked: int = 16_384) -> DataFrame:
+    """Up to ``top`` (word, estimate) rows from mergeable summaries of at most
+    ``tracked`` words. For N words each estimate is within 3.5 N / ``tracked``
+    of the true count, and exact while no summary has overflowed."""
+    found = words.agg(F.expr(f"approx_top_k(word, {int(top)}, {int(tracked)})").alias("found"))
+    return found.select(F.inline("found")).toDF("word", "estimate")

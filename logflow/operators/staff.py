@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -58,28 +63,54 @@ def sorted_name_counts(staff: DataFrame) -> DataFrame:
     )
 
 
-# A complete flat JSON object inside a concatenated-objects document: braces
-# with no nested object, or with one level of nested objects.
-_OBJECT = r"\{(?:[^{}]|\{[^{}]*\})*\}"
-
-SALARY_DOC_SCHEMA = "name string, salary string"
+# What matters for finding where a JSON value ends: strings, also one that the
+# document breaks off, and brackets.
+_JSON_MARKS = re.compile(r'"(?:[^"\\]|\\.)*+(?:"|$)|[{}\[\]]', re.S)
+
+
+def flat_objects(body: str | None) -> Iterator[str]:
+    """Each complete object of a document of concatenated JSON objects, with
+    the objects and arrays inside it replaced by ``null``. Depth is counted, not
+    recursed into, so neither size nor nesting is limited."""
+    depth, kept, at = 0, [], 0
+    for mark in _JSON_MARKS.finditer(body or ""):
+        sign = mark[0]
+        if sign in "{[":
+            depth += 1
+            if depth == 1:
+                kept, at = [], mark.start()
+            elif depth == 2:
+                kept += [body[at : mark.start()], "null"]
+        elif sign in "}]" and depth:
+            depth -= 1
+            if depth == 1:
+                at = mark.end()
+            elif depth == 0:
+                yield "".join([*kept, body[at : mark.end()]])
+
+
+def _salaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for path, body in zip(batch["path"], batch["body"]):
+            for text in flat_objects(body):
+                try:
+                    found = json.loads(text)
+                except ValueError:
+                    continue
+                if isinstance(found, dict):
+                    name, salary = found.get("name"), found.get("salary")
+                    number = isinstance(salary, (int, float)) and not isinstance(salary, bool) and abs(salary) < 1e308
+                    rows.append((path, name if isinstance(name, str) else None, float(salary) if number else None))
+        yield pd.DataFrame(rows, columns=["path", "name", "salary"]).astype({"salary": "float64"})
 
 
 def salary_objects(docs: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per complete JSON object of each document (an object cut off at
     the end of a document is skipped). ``salary`` is kept only when it is a
-    JSON number."""
-    objs = docs.select("path", F.explode(F.regexp_extract_all(F.col(body_col), F.lit(_OBJECT), 0)).alias("obj"))
-    parsed = objs.select("path", F.from_json("obj", "name string, salary string").alias("o"), "obj")
-    raw_salary = F.get_json_object("obj", "$.salary")
-    # get_json_object returns numbers as written and strings unquoted; a JSON
-    # number is recognised by the raw token following the key.
-    is_number = F.col("obj").rlike(r'"salary"\s*:\s*-?[0-9]')
-    return parsed.select(
-        "path",
-        F.col("o.name").alias("name"),
-        F.when(is_number, raw_salary.try_cast("double")).alias("salary"),
-    )
+    JSON number; a number that is none reads as null or NaN."""
+    found = docs.select("path", F.col(body_col).alias("body")).mapInPandas(_salaries, "path string, name string, salary double")
+    return found.withColumn("salary", F.nanvl("salary", F.lit(None).cast("double")))
 
 
 def salary_band(objects: DataFrame, lo: float, hi: float, closed: str = "right") -> DataFrame:

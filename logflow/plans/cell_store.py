@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.operators import cells as c
+from logflow.session import new_work_dir
 from logflow.sources.tables import read_table
 
 
@@ -18,7 +19,11 @@ def _edits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cell_store_apply_edits(spark: SparkSession, base: str) -> DataFrame:
-    return c.apply_edits(_cells(spark, base), _edits(spark, base))
+    """Apply the change log and write the result as a new version of the table;
+    the stored version stays as it is."""
+    version = f"{new_work_dir(spark, 'cell_store')}/usage_cells.parquet"
+    c.apply_edits(_cells(spark, base), _edits(spark, base)).write.parquet(version)
+    return spark.read.parquet(version)
 
 
 def cell_upsert(spark: SparkSession, base: str) -> DataFrame:

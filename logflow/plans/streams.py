@@ -39,9 +39,13 @@ def _lines(spark: SparkSession, base: str, table: str = "word_drops") -> DataFra
 
 
 def access_parse_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Batch form: every position parsed, invalid lines with their reason.
-    ``usage_counters_stream`` writes the same split as two tables."""
-    return access_reports.access_parse_quarantine(spark, base)
+    """Parse every position once and write two tables in one pass: the typed
+    access log (``quarantined=false``) and the invalid lines with their reason
+    (``quarantined=true``). Returns both, as read back."""
+    out, _ = _work(spark, "access_log")
+    parsed = access_reports.access_parse_quarantine(spark, base)
+    parsed.withColumn("quarantined", F.col("error").isNotNull()).write.partitionBy("quarantined").parquet(out)
+    return spark.read.parquet(out).select(parsed.columns)
 
 
 def usage_counters_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -83,7 +87,7 @@ def province_hourly_windows_watermarked(spark: SparkSession, base: str, delay_mi
 def log_landing_by_day(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _work(spark, "landing")
     aj.land_by_day(_messages(spark, base), out, ck)
-    landed = spark.read.option("basePath", out).schema("topic string, partition_id int, msg_offset bigint, line string, landing_day string").parquet(out)
+    landed = spark.read.option("basePath", out).schema("topic string, partition_id int, msg_offset bigint, line string, landing_day string").json(out)
     return landed.select("landing_day", *POSITION, "line")
 
 
@@ -132,14 +136,6 @@ def staff_csv_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("year", "id", "name", "city", "salary")
 
 
-def staff_csv_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Stored CSV lines parsed with the reader's rules (see
-    ``staff_csv_from_folder`` for the folder stream)."""
-    from logflow.plans.staff_reports import staff_rows
-
-    return staff_rows(spark, base)
-
-
 # -- words -------------------------------------------------------------------
 
 

@@ -38,7 +38,6 @@ def kafka_messages(spark: SparkSession, servers: str, topics: list[str], startin
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

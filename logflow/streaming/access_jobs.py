@@ -3,10 +3,14 @@
 Input is a stream with the message-log shape (``topic``, ``partition_id``,
 ``msg_offset``, ``log_time``, ``msg_key``, ``msg_value``): a Kafka subscription
 renamed by :func:`logflow.sources.messages.kafka_messages`, or an archived log
-streamed from files. A position delivered twice (an at-least-once collector,
-a replayed archive part) counts once: positions are de-duplicated in stream
-state, which is evicted once ``log_time`` falls ``dedup_horizon`` behind the
-newest arrival.
+streamed from files. A position delivered twice (a replayed archive part) counts
+once, however late the copy or the message itself arrives: the state holds every
+position seen and nothing else. A source that gives each position once, like a
+Kafka subscription with one checkpoint, needs no such state: pass
+``repeats=False``.
+
+Every job drains what is there and stops, or with an ``interval`` ("1 minute")
+keeps running and returns its live query.
 """
 
 from __future__ import annotations
@@ -14,33 +18,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.access import POSITION, parse_access
+from logflow.functions.access import POSITION, parse_access, valid_access
 from logflow.operators import usage
 from logflow.operators.enrich import with_province
 from logflow.streaming import sinks
 from logflow.streaming.runner import for_each_batch, run_available
 
-DEDUP_HORIZON = "3 days"
+def distinct_positions(messages: DataFrame, repeats: bool = True) -> DataFrame:
+    """Each position once, across batches, without any bound on its age."""
+    return messages.dropDuplicates(POSITION) if repeats else messages
 
 
-def distinct_positions(messages: DataFrame, horizon: str | None = DEDUP_HORIZON) -> DataFrame:
-    """Each position once, across batches. Copies of a position are identical
-    rows (same ``log_time``), so keeping state for ``horizon`` of arrival time
-    is exact for copies that arrive within it."""
-    if horizon is None:
-        return messages.dropDuplicates(POSITION)
-    return messages.withWatermark("log_time", horizon).dropDuplicatesWithinWatermark(POSITION)
-
-
-def usage_counters(messages: DataFrame, out: str, checkpoint: str, horizon: str | None = DEDUP_HORIZON):
+def usage_counters(messages: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
     """Hourly and daily user-time counters.
 
     Each batch parses its messages once (cached for the batch), writes invalid
     lines with their reason to ``out/quarantine``, and writes the batch's
-    hourly and daily sums - deltas - to ``out/counters``; both below the
+    sums - deltas - to the tables ``out/hourly`` and ``out/daily``; all below the
     batch's own folder, so a replayed batch replaces rather than adds.
     """
-    stream = distinct_positions(messages.select(*POSITION, "log_time", "msg_value"), horizon)
+    stream = distinct_positions(messages.select(*POSITION, "log_time", "msg_value"), repeats)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = parse_access(df, keep=POSITION + ["log_time"]).persist()
@@ -49,75 +46,79 @@ def usage_counters(messages: DataFrame, out: str, checkpoint: str, horizon: str
             sinks.write_batch(bad, f"{out}/quarantine", batch_id)
             good = parsed.where(F.col("error").isNull())
             sinks.write_batch(good.drop("error"), f"{out}/access_log", batch_id)
-            sinks.write_batch(usage.user_time_both_grains(good), f"{out}/counters", batch_id)
+            timed = good.where(F.col("ts").isNotNull())
+            sinks.write_batch(usage.user_time(timed, "hour"), f"{out}/hourly", batch_id)
+            sinks.write_batch(usage.user_time(timed, "day"), f"{out}/daily", batch_id)
         finally:
             parsed.unpersist()
 
-    return for_each_batch(stream, batch, checkpoint)
+    return for_each_batch(stream, batch, checkpoint, interval=interval)
 
 
 def read_usage_counters(spark: SparkSession, out: str) -> DataFrame:
-    batches = sinks.read_batches(spark, f"{out}/counters")
-    return sinks.counter_totals(batches, ["grain", "period", "user_name"], "duration_ms")
+    """Both counter tables as one, with the ``grain`` of each row."""
+
+    def table(grain: str, folder: str) -> DataFrame:
+        totals = sinks.counter_totals(sinks.read_batches(spark, f"{out}/{folder}"), ["period", "user_name"], "duration_ms")
+        return totals.select(F.lit(grain).alias("grain"), "period", "user_name", "duration_ms")
+
+    return table("hour", "hourly").unionByName(table("day", "daily"))
 
 
-def _valid_with_province(messages: DataFrame, blocks: DataFrame, fields: list[str], horizon: str | None) -> DataFrame:
-    stream = distinct_positions(messages.select(*POSITION, "log_time", "msg_value"), horizon)
-    parsed = parse_access(stream, keep=POSITION, fields=fields + ["ip"]).where(F.col("error").isNull()).drop("error")
-    return with_province(parsed, blocks).drop("ip")
+def _valid_with_province(messages: DataFrame, blocks: DataFrame, fields: list[str], repeats: bool) -> DataFrame:
+    valid = valid_access(messages, fields=[*fields, "ip"], keep=POSITION)
+    return with_province(distinct_positions(valid, repeats), blocks).drop("ip")
 
 
-def province_counts(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, horizon: str | None = DEDUP_HORIZON):
+def province_counts(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
     """Hits per (day, province) kept current: an update-mode aggregate emits
     the new total of every changed key and each batch stores them (the read
     side takes the latest value per key). Late messages always count."""
-    valid = _valid_with_province(messages, blocks, ["ts"], horizon)
+    valid = _valid_with_province(messages, blocks, ["ts"], repeats)
     counts = usage.hits_by_day_province(valid)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         sinks.write_batch(df, out, batch_id)
 
-    return for_each_batch(counts, batch, checkpoint, mode="update")
+    return for_each_batch(counts, batch, checkpoint, mode="update", interval=interval)
 
 
-def province_last_seen(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, horizon: str | None = DEDUP_HORIZON):
+def province_last_seen(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
     """Latest event time per (day, province), stored as the current value."""
-    valid = _valid_with_province(messages, blocks, ["start_ms", "ts"], horizon)
+    valid = _valid_with_province(messages, blocks, ["start_ms", "ts"], repeats)
     latest = usage.last_seen_by_day_province(valid)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         sinks.write_batch(df, out, batch_id)
 
-    return for_each_batch(latest, batch, checkpoint, mode="update")
+    return for_each_batch(latest, batch, checkpoint, mode="update", interval=interval)
 
 
 def read_keyed(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
     return sinks.keyed_latest(sinks.read_batches(spark, out), keys, values)
 
 
-def province_hourly_windows(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes"):
+def province_hourly_windows(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", interval: str | None = None):
     """Hits per hourly event-time window and province with a lateness bound:
     windows are emitted once, when the watermark passes their end, and their
     state is dropped. The file sink's commit log makes the output exactly
     once."""
-    parsed = parse_access(messages.select(*POSITION, "log_time", "msg_value"), keep=POSITION, fields=["ts", "ip"])
-    valid = with_province(parsed.where(F.col("error").isNull()).drop("error"), blocks).drop("ip")
-    marked = valid.withWatermark("ts", delay).dropDuplicatesWithinWatermark(POSITION)
+    marked = _valid_with_province(messages, blocks, ["ts"], repeats=True).withWatermark("ts", delay)
     counts = (
         marked.groupBy(F.window("ts", "1 hour").alias("w"), "province")
         .agg(F.count(F.lit(1)).alias("hits"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "province", "hits")
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return run_available(writer)
+    return run_available(writer, interval=interval)
 
 
-def land_by_day(messages: DataFrame, out: str, checkpoint: str, fmt: str = "parquet"):
+def land_by_day(messages: DataFrame, out: str, checkpoint: str, fmt: str = "json", repeats: bool = True, interval: str | None = None):
     """Land every message line unchanged under ``landing_day=yyyy-MM-dd``
     (arrival day). The file sink commits each batch once, so a replayed batch
-    adds no second copy. ``fmt='text'`` lands the bare lines; the default
-    keeps each line with its log position."""
-    stream = distinct_positions(messages.select(*POSITION, "log_time", "msg_value"), DEDUP_HORIZON)
+    adds no second copy. The default lands JSON lines, which keep each line
+    with its log position; ``fmt='text'`` lands the bare lines."""
+    stream = distinct_positions(messages.select(*POSITION, "log_time", "msg_value"), repeats)
     landed = stream.where(F.col("msg_value").isNotNull()).select(
         F.date_format("log_time", "yyyy-MM-dd").alias("landing_day"),
         *([] if fmt == "text" else POSITION),
@@ -127,31 +128,31 @@ def land_by_day(messages: DataFrame, out: str, checkpoint: str, fmt: str = "parq
         landed.writeStream.outputMode("append").format(fmt).partitionBy("landing_day")
         .option("path", out).option("checkpointLocation", checkpoint)
     )
-    return run_available(writer)
+    return run_available(writer, interval=interval)
 
 
-def route_lines(messages: DataFrame, needle: str, out: str, checkpoint: str):
+def route_lines(messages: DataFrame, needle: str, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
     """Tag each message by a substring test on its body and write each route
     to its own folder (``route=tagged`` / ``route=other``)."""
     from logflow.operators.filters import message_headers, route_by_substring
 
-    stream = distinct_positions(messages.select(*POSITION, "log_time", "msg_key", "msg_value"), DEDUP_HORIZON)
+    stream = distinct_positions(messages.select(*POSITION, "log_time", "msg_key", "msg_value"), repeats)
     tagged = route_by_substring(message_headers(stream, needle), needle)
     rows = tagged.select(*POSITION, "headers", "route", F.col("msg_value").cast("string").alias("line"))
     writer = (
         rows.writeStream.outputMode("append").format("parquet").partitionBy("route")
         .option("path", out).option("checkpointLocation", checkpoint)
     )
-    return run_available(writer)
+    return run_available(writer, interval=interval)
 
 
-def blocklist_filter(messages: DataFrame, blocked: DataFrame, out: str, checkpoint: str):
+def blocklist_filter(messages: DataFrame, blocked: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
     """Drop lines of blocked users (stream-static anti join) and pass the rest
     through whole, unparsed."""
     from logflow.operators.filters import drop_blocked_lines
 
-    stream = distinct_positions(messages.select(*POSITION, "log_time", "msg_value"), DEDUP_HORIZON)
+    stream = distinct_positions(messages.select(*POSITION, "log_time", "msg_value"), repeats)
     kept = drop_blocked_lines(stream, blocked)
     rows = kept.select(*POSITION, F.col("msg_value").cast("string").alias("line"))
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return run_available(writer)
+    return run_available(writer, interval=interval)

@@ -8,6 +8,8 @@ storing is idempotent; the current positions are the latest per key.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,12 @@ from logflow.functions.access import POSITION
 from logflow.operators import offsets as off
 from logflow.operators import usage
 from logflow.streaming import sinks
+from logflow.streaming.access_jobs import distinct_positions
 from logflow.streaming.runner import for_each_batch
 
+# How a Kafka source is told to start at a partition's first kept offset.
+EARLIEST = -2
+
 
 def current_positions(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
     """Stored positions updated by every batch written to ``out/offsets``."""
@@ -26,26 +32,30 @@ def current_positions(spark: SparkSession, stored: DataFrame, out: str) -> DataF
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return stored
         raise
-    latest = sinks.keyed_latest(written, off.OFFSET_KEY, ["next_offset"])
-    return off.upsert_positions(stored, latest)
+    return off.upsert_positions(stored, written)
 
 
 def managed_hourly_usage(messages: DataFrame, stored: DataFrame, group: str, out: str, checkpoint: str):
     """Sum user time per hour over messages the group has not read, storing
-    the group's next offsets after each non-empty batch."""
+    the group's next offsets after each non-empty batch.
+
+    Batch numbers start anew with every checkpoint, so each checkpoint writes
+    below a ``run`` folder of its own and never replaces what another one stored.
+    """
     spark = messages.sparkSession
     start = current_positions(spark, stored, out)
-    fresh = off.unread(messages.select(*POSITION, "log_time", "msg_value"), start, group)
+    fresh = distinct_positions(off.unread(messages.select(*POSITION, "msg_value"), start, group))
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
             return
-        positions = df.dropDuplicates(POSITION).persist()
+        positions = df.persist()
         try:
             valid = usage.valid_positions(positions, fields=["ts", "duration_ms", "user_name"])
             hourly = usage.user_time(valid, "hour").withColumnRenamed("period", "hour")
-            sinks.write_batch(hourly, f"{out}/counters", batch_id)
-            sinks.write_batch(off.next_positions(positions, group), f"{out}/offsets", batch_id)
+            sinks.write_batch(hourly, f"{out}/counters/run={run}", batch_id)
+            sinks.write_batch(off.next_positions(positions, group), f"{out}/offsets/run={run}", batch_id)
         finally:
             positions.unpersist()
 
@@ -56,13 +66,16 @@ def read_hourly_usage(spark: SparkSession, out: str) -> DataFrame:
     return sinks.counter_totals(sinks.read_batches(spark, f"{out}/counters"), ["hour", "user_name"], "duration_ms")
 
 
-def kafka_start_offsets(positions: DataFrame, group: str, topics: list[str]) -> str:
+def kafka_start_offsets(positions: DataFrame, group: str, topics: dict[str, int]) -> str:
     """``startingOffsets`` JSON for a group's stored positions (one row per
-    partition reaches the driver); partitions without a stored row are left to
-    ``earliest``."""
+    partition reaches the driver). ``topics`` gives the number of partitions of
+    each topic: the source wants all of them listed, and those without a stored
+    row start at the earliest offset."""
     from logflow.sources.messages import starting_offsets_json
 
-    rows = positions.where((F.col("groupid") == group) & F.col("topic").isin(topics)).select(
+    rows = positions.where((F.col("groupid") == group) & F.col("topic").isin(list(topics))).select(
         "topic", "partitions", "next_offset"
     ).collect()
-    return starting_offsets_json([(r["topic"], r["partitions"], r["next_offset"]) for r in rows])
+    known = {(r["topic"], r["partitions"]): r["next_offset"] for r in rows}
+    every = [(topic, partition) for topic, count in topics.items() for partition in range(count)]
+    return starting_offsets_json([(*at, known.get(at, EARLIEST)) for at in every])

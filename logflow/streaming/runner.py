@@ -1,4 +1,4 @@
-"""Start a streaming write, drain what is available, and stop."""
+"""Start a streaming write: drain what is available and stop, or keep running."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float | None = None):
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None, interval: str | None = None):
     """Run ``writer`` with an available-now trigger (every input present at
-    start, in as many batches as the source's limits give) and wait for it."""
+    start, in as many batches as the source's limits give) and wait for it.
+
+    With an ``interval`` the query starts a batch that often and keeps running;
+    the caller stops it."""
+    if interval is not None:
+        return writer.trigger(processingTime=interval).start()
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination(timeout_s)
@@ -20,8 +25,8 @@ def run_available(writer: DataStreamWriter, timeout_s: float | None = None):
     return query
 
 
-def for_each_batch(stream: DataFrame, fn, checkpoint: str, mode: str = "append", name: str | None = None):
+def for_each_batch(stream: DataFrame, fn, checkpoint: str, mode: str = "append", name: str | None = None, interval: str | None = None):
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     if name:
         writer = writer.queryName(name)
-    return run_available(writer)
+    return run_available(writer, interval=interval)

@@ -74,7 +74,7 @@ def test_frequent_items_error_bound(spark):
     rnd = random.Random(3)
     words = [f"w{min(int(rnd.paretovariate(1.2)), 5000)}" for _ in range(50000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(8)
-    est = {r.word: r.estimate for r in frequent_items(df, k=200, top=20).collect()}
+    est = {r.word: r.estimate for r in frequent_items(df, top=20, tracked=1024).collect()}
     true = {}
     for w in words:
         true[w] = true.get(w, 0) + 1

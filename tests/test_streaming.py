@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from logflow.operators import words as wd
 from logflow.operators.windows import timed_fields, watermarked_sliding_counts
 from logflow.sources.files import stream_text_files
+from logflow.streaming import access_jobs as aj
+from logflow.streaming import offset_jobs as oj
 from logflow.streaming import sinks
 from logflow.streaming import word_jobs as wj
 
@@ -94,3 +96,68 @@ def test_batch_text_files_layout(spark, tmp_path):
     sinks.write_batch(wd.count_text_lines(wd.counts_per_batch(lines)), out, 0, fmt="text", partition_by=["path"])
     got = {(r.path, r.text) for r in wj.read_text_files(spark, out).collect()}
     assert got == {("p/1.txt", "(a,2)"), ("p/1.txt", "(b,1)"), ("p/2.txt", "(c,1)")}
+
+
+# Access lines of four batches; the last two arrived long before the others.
+LATE = [("2026-11-20", 0), ("2026-11-20", 1), ("2026-11-02", 2), ("2026-11-01", 3)]
+
+
+def _message_stream(spark, folder, rows, start=0):
+    """One file, and so one batch, per group of (log day, offset) rows."""
+    schema = "topic string, partition_id int, msg_offset bigint, log_time timestamp, msg_key binary, msg_value binary"
+    for i, (day, offset) in enumerate(rows, start):
+        line = f"1793577600000\t1000\t1.0.1.7\t1\t12\tu{offset % 2}\t5000\t1\tiOS".encode()
+        part = spark.createDataFrame([("access", 0, offset, day, None, line)], "t string, p int, o bigint, d string, k binary, v binary")
+        values = part.select("t", "p", "o", F.to_timestamp("d"), "k", "v").toDF(*[c.split()[0] for c in schema.split(", ")])
+        values.coalesce(1).write.parquet(f"{folder}-{i}")
+        os.makedirs(folder, exist_ok=True)
+        name = next(n for n in os.listdir(f"{folder}-{i}") if n.endswith(".parquet"))
+        os.utime(f"{folder}-{i}/{name}", (1_790_000_000 + i, 1_790_000_000 + i))
+        os.replace(f"{folder}-{i}/{name}", f"{folder}/{i}.parquet")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def test_late_messages_always_count(spark, tmp_path):
+    stream = _message_stream(spark, str(tmp_path / "log"), [*LATE, LATE[0]])
+    blocks = spark.createDataFrame([(16777216, 33554431, "c|a|north|t|i")], "start_ip bigint, end_ip bigint, region_info string")
+
+    def at(name):
+        return str(tmp_path / name), str(tmp_path / f"{name}-checkpoint")
+
+    aj.usage_counters(stream, *at("usage"))
+    counters = {(r.grain, r.user_name): r.duration_ms for r in aj.read_usage_counters(spark, at("usage")[0]).collect()}
+    assert counters == {(g, u): 2000 for g in ("hour", "day") for u in ("u0", "u1")}
+    aj.province_counts(stream, blocks, *at("counts"))
+    assert [r.hits for r in aj.read_keyed(spark, at("counts")[0], ["day", "province"], ["hits"]).collect()] == [4]
+    aj.land_by_day(stream, *at("landed"))
+    assert spark.read.json(at("landed")[0]).count() == 4
+    aj.route_lines(stream, "iOS", *at("routes"))
+    assert spark.read.parquet(at("routes")[0]).count() == 4
+    aj.blocklist_filter(stream, spark.createDataFrame([("u1",)], "user_name string"), *at("passed"))
+    assert sorted(r.msg_offset for r in spark.read.parquet(at("passed")[0]).collect()) == [0, 2]
+
+
+def test_resumed_group_counts_each_message_once(spark, tmp_path):
+    folder, out = str(tmp_path / "log"), str(tmp_path / "out")
+    stored = spark.createDataFrame([("access", "g", 0, 1)], "topic string, groupid string, partitions int, next_offset bigint")
+    stream = _message_stream(spark, folder, [*LATE, LATE[3], LATE[1]])
+    oj.managed_hourly_usage(stream, stored, "g", out, str(tmp_path / "first"))
+    assert sum(r.duration_ms for r in oj.read_hourly_usage(spark, out).collect()) == 3000
+    stream = _message_stream(spark, folder, [("2026-11-21", 4)], start=9)
+    oj.managed_hourly_usage(stream, stored, "g", out, str(tmp_path / "second"))
+    assert sum(r.duration_ms for r in oj.read_hourly_usage(spark, out).collect()) == 4000
+    positions = oj.current_positions(spark, stored, out)
+    assert [r.next_offset for r in positions.collect()] == [5]
+    assert oj.kafka_start_offsets(positions, "g", {"access": 2}) == '{"access": {"0": 5, "1": -2}}'
+
+
+def test_a_job_keeps_running(spark, tmp_path):
+    folder, out = str(tmp_path / "log"), str(tmp_path / "out")
+    query = aj.usage_counters(_message_stream(spark, folder, LATE[:1]), out, str(tmp_path / "checkpoint"), interval="1 second")
+    try:
+        query.processAllAvailable()
+        _message_stream(spark, folder, LATE[1:2], start=5)
+        query.processAllAvailable()
+        assert query.isActive and aj.read_usage_counters(spark, out).where("grain = 'day'").count() == 2
+    finally:
+        query.stop()
