@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.codec import be_int64
+
 CELL = ["table_name", "row_key", "family", "qualifier"]
 ROW = ["table_name", "row_key"]
 FAMILY = ["table_name", "row_key", "family"]
@@ -139,3 +141,19 @@ def hourly_counter_report(cells: DataFrame) -> DataFrame:
         F.regexp_extract("row_key", HOUR_KEY, 2).alias("user_name"),
         be_int64(F.col("cell_value")).alias("num"),
     )
+
+
+def unequal_totals(cells: DataFrame) -> DataFrame:
+    """(day, user_name, hour_total, day_total) where the two totals differ.
+    Both tables are read in one pass and meet in one aggregate."""
+    key, hour_form, day_form = F.col("row_key"), r"(?s)^\d{4}-\d\d-\d\d-\d\d[-_].+\z", r"(?s)^\d{8}-.+\z"
+    hourly = (F.col("table_name") == "access-log-hour") & key.rlike(hour_form)
+    daily = (F.col("table_name") == "access-log-day") & key.rlike(day_form)
+    ms = be_int64(F.col("cell_value"))
+    times = cells.where((F.col("family") == "feature") & (F.col("qualifier") == "time") & ms.isNotNull() & (hourly | daily))
+    day = F.when(hourly, F.replace(F.substring(key, 1, 10), F.lit("-"), F.lit(""))).otherwise(F.substring(key, 1, 8))
+    user = F.when(hourly, F.substring(key, 15, 2**31 - 1)).otherwise(F.substring(key, 10, 2**31 - 1))
+    totals = times.groupBy(day.alias("day"), user.alias("user_name")).agg(
+        F.sum(F.when(hourly, ms)).alias("hour_total"), F.sum(F.when(daily, ms)).alias("day_total")
+    )
+    return totals.where(~F.col("hour_total").eqNullSafe(F.col("day_total")))

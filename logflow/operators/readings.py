@@ -186,20 +186,3 @@ def onehot_classes(labels: DataFrame) -> DataFrame:
 
 def class_message(cls: Column) -> Column:
     return F.when(cls == 0, F.lit("normal")).otherwise(F.format_string("fault type %d", cls))
-
-
-def multinomial_model(features: DataFrame, classes: DataFrame, n_classes: int = 6) -> tuple[list[list[float]], list[float]]:
-    """A linear six-class model (W, b) fitted as a multinomial logistic
-    regression on the labelled readings; argmax(W x + b) is its prediction.
-    Only the weights (n_classes x 11 numbers) reach the driver."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
-    data = features.join(classes, "sample_id").select(array_to_vector("features").alias("v"), F.col("cls").cast("double").alias("label"))
-    model = LogisticRegression(featuresCol="v", labelCol="label", family="multinomial", maxIter=200, regParam=0.0).fit(data)
-    w = model.coefficientMatrix.toArray().tolist()
-    b = list(map(float, model.interceptVector.toArray()))
-    while len(w) < n_classes:
-        w.append([0.0] * N_FEATURES)
-        b.append(float("-inf"))
-    return w, b

@@ -114,3 +114,25 @@ def late_arrivals(valid: DataFrame, threshold_ms: int = 600_000) -> DataFrame:
             F.max("_delay").alias("max_delay_ms"),
         )
     )
+
+
+def sessions(valid: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits per user: a request ``gap`` or more after the one before starts a
+    new one. A ``session_window`` still joins requests exactly its gap apart, and
+    times have milliseconds, so it is given half a millisecond less."""
+    window = F.session_window("ts", f"{gap} -500 microseconds")
+    return valid.groupBy("user_name", window).agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("duration_ms").alias("duration_ms"),
+    ).drop("session_window")
+
+
+def retention(valid: DataFrame) -> DataFrame:
+    """(first_day, days_later, users) over the days on which users were active."""
+    days = valid.select("user_name", F.to_date("ts").alias("day")).distinct()
+    first = days.groupBy("user_name").agg(F.min("day").alias("first_day"))
+    later = F.date_diff("day", "first_day").alias("days_later")
+    counts = days.join(first, "user_name").groupBy("first_day", later).agg(F.count(F.lit(1)).alias("users"))
+    return counts.withColumn("first_day", F.date_format("first_day", "yyyy-MM-dd"))

@@ -165,3 +165,14 @@ def message_headers_explode(spark: SparkSession, base: str, needle: str = "iOS")
 
     m = _messages(spark, base).select(*POSITION, "msg_key", "msg_value").dropDuplicates(POSITION)
     return explode_headers(message_headers(m, needle), keep=POSITION)
+
+
+def user_sessions(spark: SparkSession, base: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's visits: a pause of ``gap`` or more between two requests ends one."""
+    valid = _valid(spark, base, ["ts", "duration_ms", "user_name"])
+    return usage.sessions(valid, gap)
+
+
+def user_retention_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Of the users first seen on a day, how many came back on each later day."""
+    return usage.retention(_valid(spark, base, ["ts", "user_name"]))

@@ -197,3 +197,24 @@ SELECT topic, partition_id, msg_offset, line FROM pos
 WHERE line IS NULL OR len(string_split(line, chr(9))) < 6
    OR trim(string_split(line, chr(9))[6], ' ' || chr(9) || chr(13) || chr(10)) <> 'u0000007'
 """
+
+USER_SESSIONS_SQL = PARSED_POSITIONS_CTE + r""",
+starts AS (
+  SELECT user_name, start_ms, duration_ms,
+         CASE WHEN start_ms - lag(start_ms) OVER w < 1800000 THEN 0 ELSE 1 END AS fresh
+  FROM valid WINDOW w AS (PARTITION BY user_name ORDER BY start_ms)
+),
+numbered_visits AS (
+  SELECT *, sum(fresh) OVER (PARTITION BY user_name ORDER BY start_ms RANGE UNBOUNDED PRECEDING) AS visit FROM starts
+)
+SELECT user_name, make_timestamp(min(start_ms) * 1000) AS session_start, make_timestamp(max(start_ms) * 1000) AS session_end,
+       count(*) AS requests, sum(duration_ms)::BIGINT AS duration_ms
+FROM numbered_visits GROUP BY user_name, visit
+"""
+
+USER_RETENTION_SQL = PARSED_POSITIONS_CTE + r""",
+days AS (SELECT DISTINCT user_name, make_timestamp(start_ms * 1000)::DATE AS day FROM valid),
+firsts AS (SELECT user_name, min(day) AS first_day FROM days GROUP BY 1)
+SELECT strftime(first_day, '%Y-%m-%d') AS first_day, date_diff('day', first_day, day)::INT AS days_later, count(*) AS users
+FROM days JOIN firsts USING (user_name) GROUP BY 1, 2
+"""

@@ -65,3 +65,19 @@ FROM usage_cells
 WHERE table_name = 'access-log-hour' AND family = 'feature' AND qualifier = 'time'
   AND regexp_full_match(row_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}[-_].+')
 """
+
+COUNTER_STORE_RECONCILE_SQL = r"""
+WITH t AS (
+  SELECT row_key AS k, table_name = 'access-log-hour' AS hourly, ('0x' || hex(cell_value))::HUGEINT AS u
+  FROM usage_cells WHERE family = 'feature' AND qualifier = 'time' AND octet_length(cell_value) = 8
+    AND CASE table_name WHEN 'access-log-hour' THEN regexp_full_match(row_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}[-_].+', 's')
+                        WHEN 'access-log-day' THEN regexp_full_match(row_key, '[0-9]{8}-.+', 's') ELSE false END
+),
+v AS (
+  SELECT hourly, CASE WHEN hourly THEN replace(k[:10], '-', '') ELSE k[:8] END AS day, CASE WHEN hourly THEN k[15:] ELSE k[10:] END AS user_name,
+         CASE WHEN u >= 9223372036854775808 THEN u - 18446744073709551616 ELSE u END AS ms
+  FROM t
+)
+SELECT day, user_name, (sum(ms) FILTER (hourly))::BIGINT AS hour_total, (sum(ms) FILTER (NOT hourly))::BIGINT AS day_total
+FROM v GROUP BY 1, 2 HAVING hour_total IS DISTINCT FROM day_total
+"""

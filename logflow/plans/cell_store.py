@@ -52,3 +52,8 @@ def cell_range_scan(
 
 def hourly_usage_report(spark: SparkSession, base: str) -> DataFrame:
     return c.hourly_counter_report(_cells(spark, base))
+
+
+def counter_store_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Users whose stored daily time is not the sum of their stored hourly times."""
+    return c.unequal_totals(_cells(spark, base))

@@ -46,3 +46,37 @@ FAULT_LABEL_REPORT_SQL = LABEL_CLASSES_CTE + """
 SELECT cls, CASE WHEN cls = 0 THEN 'normal' ELSE 'fault type ' || cls END AS message, count(*) AS rows
 FROM classes GROUP BY cls
 """
+
+STORED_MODEL_CLASSES_CTE = """
+WITH parts AS (SELECT list_transform(string_split(line, ','), lambda x: trim(x, ' ')) AS f FROM score_lines),
+rows AS (
+  SELECT row_number() OVER () AS r, f[1]::BIGINT AS sample_id, list_transform(f[2:], lambda x: TRY_CAST(x AS DOUBLE)) AS v
+  FROM parts WHERE len(f) = 12 AND regexp_full_match(f[1], '[+-]?[0-9]+')
+),
+inputs AS (
+  SELECT r, sample_id, unnest(range(11)) AS input, unnest(v) AS x FROM rows
+  WHERE len(list_filter(v, lambda x: x IS NOT NULL AND isfinite(x))) = 11
+)"""
+
+LINEAR_CLASSES_SQL = STORED_MODEL_CLASSES_CTE + """,
+w AS (SELECT * FROM model_weights WHERE model = 'linear-six'),
+scores AS (
+  SELECT r, sample_id, unit, sum(weight * x) + COALESCE((SELECT b.weight FROM w b WHERE b.unit = w.unit AND b.input = -1), 0) AS s
+  FROM inputs JOIN w USING (input) GROUP BY 1, 2, 3
+)
+SELECT sample_id, arg_max(unit, (s, -unit))::INT AS cls FROM scores GROUP BY r, sample_id
+"""
+
+NEURAL_CLASSES_SQL = STORED_MODEL_CLASSES_CTE + """,
+w AS (SELECT * FROM model_weights WHERE model = 'fault-net'),
+hidden AS (
+  SELECT r, sample_id, unit AS input,
+         greatest(0, sum(weight * x) + COALESCE((SELECT b.weight FROM w b WHERE b.layer = 1 AND b.unit = w.unit AND b.input = -1), 0)) AS x
+  FROM inputs JOIN w USING (input) WHERE layer = 1 GROUP BY 1, 2, 3
+),
+scores AS (
+  SELECT r, sample_id, unit, sum(weight * x) + COALESCE((SELECT b.weight FROM w b WHERE b.layer = 2 AND b.unit = w.unit AND b.input = -1), 0) AS s
+  FROM hidden JOIN w USING (input) WHERE layer = 2 GROUP BY 1, 2, 3
+)
+SELECT sample_id, arg_max(unit, (s, -unit))::INT AS cls FROM scores GROUP BY r, sample_id
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from logflow.functions.vectors import first_argmax
 from logflow.operators import readings as rd
 from logflow.session import new_work_dir
 from logflow.sources.tables import read_table
@@ -75,37 +76,74 @@ def label_classes(spark: SparkSession, base: str) -> DataFrame:
     return rd.onehot_classes(read_table(spark, base, "score_labels"))
 
 
-def default_linear_model(spark: SparkSession, base: str) -> tuple[list[list[float]], list[float]]:
-    """The scoring model used when the caller supplies none: a multinomial
-    logistic regression fitted on the readings that have a true class."""
-    return rd.multinomial_model(scoring_features(spark, base), label_classes(spark, base))
+def stored_layers(spark: SparkSession, base: str, model: str) -> list[tuple[list[list[float]], list[float]]]:
+    """Weights and biases of each layer of a model kept in ``model_weights``. A
+    model is a few hundred numbers and travels to the workers with the query."""
+    rows = read_table(spark, base, "model_weights").where(F.col("model") == model).collect()
+    layers = []
+    for layer in sorted({r["layer"] for r in rows}):
+        found = {(r["unit"], r["input"]): r["weight"] for r in rows if r["layer"] == layer}
+        units = range(max(unit for unit, _ in found) + 1)
+        inputs = range(len(layers[-1][1]) if layers else rd.N_FEATURES)
+        layers.append(([[found.get((u, i), 0.0) for i in inputs] for u in units], [found.get((u, -1), 0.0) for u in units]))
+    return layers
 
 
-def batch_inference_predictions(spark: SparkSession, base: str, weights=None, bias=None, out_path: str | None = None) -> DataFrame:
-    """Predicted class per sample: first maximum of W x + b. The predictions
-    table is written, then read back."""
+def linear_classes(spark: SparkSession, base: str, weights=None, bias=None) -> DataFrame:
+    """(sample_id, cls) by a linear model, the stored six-class one unless given."""
     if weights is None or bias is None:
-        weights, bias = default_linear_model(spark, base)
-    from logflow.functions.vectors import first_argmax
+        ((weights, bias),) = stored_layers(spark, base, "linear-six")
+    scores = rd.linear_scores(F.col("features"), weights, bias)
+    return scoring_features(spark, base).select("sample_id", first_argmax(scores).alias("cls"))
 
-    preds = scoring_features(spark, base).select(
-        "sample_id", first_argmax(rd.linear_scores(F.col("features"), weights, bias)).alias("cls")
-    )
-    path = out_path or new_work_dir(spark, "batch_predictions")
-    preds.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
+def _written(predictions: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write a predictions table and read it back."""
+    path = path or f"{new_work_dir(predictions.sparkSession, name)}/predictions"
+    predictions.write.parquet(path)
+    return predictions.sparkSession.read.parquet(path)
 
-def batch_scoring_accuracy(spark: SparkSession, base: str, weights=None, bias=None) -> DataFrame:
-    if weights is None or bias is None:
-        weights, bias = default_linear_model(spark, base)
-    from logflow.functions.vectors import first_argmax
 
-    preds = scoring_features(spark, base).select(
-        "sample_id", first_argmax(rd.linear_scores(F.col("features"), weights, bias)).alias("pred")
+def batch_inference_predictions(spark: SparkSession, base: str, weights=None, bias=None, out_path: str | None = None) -> DataFrame:
+    """Predicted class per sample: first maximum of W x + b."""
+    return _written(linear_classes(spark, base, weights, bias), "batch_predictions", out_path)
+
+
+def batch_scoring_accuracy(spark: SparkSession, base: str, weights=None, bias=None) -> DataFrame:
+    predicted = linear_classes(spark, base, weights, bias).withColumnRenamed("cls", "pred")
+    return rd.accuracy(predicted.join(label_classes(spark, base), "sample_id"), "pred", "cls")
+
+
+def fault_class_report(spark: SparkSession, base: str) -> DataFrame:
+    """Samples, predictions and hits of every class, with precision and recall."""
+    predicted = linear_classes(spark, base).withColumnRenamed("cls", "pred")
+    pairs = predicted.join(label_classes(spark, base), "sample_id").groupBy("pred", "cls").agg(F.count(F.lit(1)).alias("n"))
+    classes = spark.range(6).select(F.col("id").cast("int").alias("of"))
+    actual, guessed = F.col("cls") == F.col("of"), F.col("pred") == F.col("of")
+    counts = classes.join(pairs, actual | guessed, "left").groupBy("of").agg(
+        *[F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0)).alias(name) for name, hit in (("actual", actual), ("predicted", guessed), ("correct", actual & guessed))]
+    )
+    return counts.select(
+        F.col("of").alias("cls"),
+        rd.class_message(F.col("of")).alias("message"),
+        "actual",
+        "predicted",
+        "correct",
+        F.try_divide("correct", "predicted").alias("precision"),
+        F.try_divide("correct", "actual").alias("recall"),
     )
-    pairs = preds.join(label_classes(spark, base), "sample_id")
-    return rd.accuracy(pairs, "pred", "cls")
+
+
+def saved_model_inference_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """Class per sample by the stored neural model, whose hidden units pass on
+    what is positive of their sum."""
+    values, layers = F.col("features"), stored_layers(spark, base, "fault-net")
+    rows = scoring_features(spark, base)
+    for i, (weights, bias) in enumerate(layers):
+        sums = rd.linear_scores(values, weights, bias)
+        hidden = i < len(layers) - 1
+        rows = rows.withColumn("features", F.transform(sums, lambda x: F.greatest(x, F.lit(0.0))) if hidden else sums)
+    return _written(rows.select("sample_id", first_argmax(F.col("features")).alias("cls")), "neural_predictions")
 
 
 def decode_label_classes(spark: SparkSession, base: str) -> DataFrame:

@@ -59,3 +59,10 @@ OFFSET_MANAGED_USAGE_SQL = PARSED_POSITIONS_CTE.replace(
 ) + """
 SELECT strftime(ts, '%Y-%m-%d-%H') AS hour, user_name, CAST(sum(duration_ms) AS BIGINT) AS duration_ms FROM valid GROUP BY 1, 2
 """
+
+RESUME_START_POSITIONS_SQL = """
+SELECT m.topic, m.partition_id, COALESCE(max(c.next_offset), -2) AS start_offset
+FROM (SELECT DISTINCT topic, partition_id FROM access_messages) m
+LEFT JOIN consumer_offsets c ON c.topic = m.topic AND c.partitions = m.partition_id AND c.groupid = 'usage-hourly'
+GROUP BY 1, 2
+"""
