@@ -166,7 +166,8 @@ def _blocks(texts: pd.Series) -> Iterator[list[str | None]]:
         if chars >= BLOCK_CHARS:
             yield block
             block, chars = [], 0
-    yield block
+    if block:
+        yield block
 
 
 @lru_cache(maxsize=1)
@@ -183,8 +184,9 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = _worker_encoder(shared)
         for texts in batches:
-            ids = [packed for block in _blocks(texts) for packed in own.encode(block)]
-            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(x) for x in ids]})
+            for block in _blocks(texts):
+                ids = own.encode(block)
+                yield pd.DataFrame({"ids": ids, "decoded": [own.decode(x) for x in ids]})
 
     return encode
 
