@@ -17,7 +17,6 @@ names, pass through ``keep_good_documents`` untouched.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -168,9 +167,10 @@ def group_cutoffs(statistics: DataFrame) -> DataFrame:
     by_language = _cutoffs(languages).select(F.col("lang").alias("l"), F.when(enough, F.col("fence")).alias("wider"))
     found = by_source.join(by_language, F.col("lang").eqNullSafe(F.col("l")), "left")
     if (widest := whole.first()) is not None:
-        everywhere = F.from_json(F.lit(json.dumps(widest["fence"].asDict(True))), whole.schema["fence"].dataType.simpleString())
-        found = found.withColumn("everywhere", everywhere)
-        return found.select("lang", "source", F.coalesce("own", "wider", "everywhere").alias("fence"))
+        limits = {name: widest["fence"][name] for name in LEAST_SPREAD}
+        ends = {n: [F.lit(x[end]).cast("double").alias(end) for end in ("low", "high")] for n, x in limits.items()}
+        everywhere = F.struct(*[F.struct(*pair).alias(n) for n, pair in ends.items()])
+        return found.select("lang", "source", F.coalesce("own", "wider", everywhere).alias("fence"))
     return found.select("lang", "source", F.coalesce("own", "wider").alias("fence"))
 
 

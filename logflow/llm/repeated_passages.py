@@ -18,6 +18,8 @@ places where something repeats are sorted:
 Defined results: null texts are empty; texts under 200 bytes lose nothing; rows
 repeated with the same id and text repeat each other; when text is cut for
 ``without_repeated_passages``, characters that lose a byte go as a whole.
+Rows are told apart by a 64-bit hash of id and text, and strings by 64-bit hashes
+where they are counted.
 """
 
 from __future__ import annotations
