@@ -10,7 +10,9 @@ from logflow.functions.access import POSITION, parse_access
 from logflow.operators.enrich import with_province
 from logflow.operators.ranking import top_n_per_group
 from logflow.operators import usage
+from logflow.session import new_work_dir
 from logflow.sources.tables import read_table
+from logflow.streaming import rollup
 
 DEFAULT_DAY = "2026-11-15"
 
@@ -176,3 +178,16 @@ def user_sessions(spark: SparkSession, base: str, gap: str = "30 minutes") -> Da
 def user_retention_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Of the users first seen on a day, how many came back on each later day."""
     return usage.retention(_valid(spark, base, ["ts", "user_name"]))
+
+
+def usage_counter_rollup(spark: SparkSession, base: str, upto: str = "2026-11-20") -> DataFrame:
+    """Hourly user time kept as one output per arrival day, with the outputs of
+    all days before ``upto`` merged into one."""
+    root = new_work_dir(spark, "counter_store")
+    valid = _valid(spark, base, ["ts", "duration_ms", "user_name"], keep=["log_time"])
+    hourly = valid.groupBy(
+        F.date_format("log_time", "yyyy-MM-dd").alias("segment"), usage.hour_label(F.col("ts")).alias("hour"), "user_name"
+    ).agg(F.sum("duration_ms").alias("duration_ms"))
+    rollup.create_store(hourly, root)
+    rollup.roll_up(spark, root, ["hour", "user_name"], "duration_ms", upto)
+    return rollup.read_store(spark, root).select("segment", "hour", "user_name", "duration_ms")

@@ -218,3 +218,9 @@ firsts AS (SELECT user_name, min(day) AS first_day FROM days GROUP BY 1)
 SELECT strftime(first_day, '%Y-%m-%d') AS first_day, date_diff('day', first_day, day)::INT AS days_later, count(*) AS users
 FROM days JOIN firsts USING (user_name) GROUP BY 1, 2
 """
+
+USAGE_COUNTER_ROLLUP_SQL = PARSED_POSITIONS_CTE + r"""
+SELECT CASE WHEN log_time < TIMESTAMP '2026-11-20' THEN 'merged' ELSE strftime(log_time, '%Y-%m-%d') END AS segment,
+       strftime(ts, '%Y-%m-%d-%H') AS hour, user_name, sum(duration_ms)::BIGINT AS duration_ms
+FROM valid GROUP BY 1, 2, 3
+"""
