@@ -33,18 +33,18 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None, fmt:
 
 
 def counter_totals(batches: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """K8 read side: counters are the sums of per-batch deltas."""
+    """Counters are the sums of per-batch deltas."""
     return batches.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def keyed_latest(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """K9 read side: each key's value from the latest batch that wrote it."""
+    """Each key's value from the latest batch that wrote it."""
     latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def text_batch_sink(root: str, render):
-    """K2: each batch's rows rendered to text lines, one folder per batch."""
+    """Each batch's rows rendered to text lines, one folder per batch."""
 
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch(render(df), root, batch_id, fmt="text")
@@ -61,7 +61,7 @@ def kafka_frame(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
 
 
 def kafka_sink(servers: str, topic: str):
-    """K4: publish a Kafka-framed batch (needs the Kafka connector on the
+    """Publish a Kafka-framed batch (needs the Kafka connector on the
     classpath)."""
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -86,7 +86,7 @@ def latest_per_key(records: DataFrame) -> DataFrame:
 
 
 def console_sink(num_rows: int = 20, truncate: bool = True):
-    """K1: print each batch."""
+    """Print each batch."""
 
     def sink(df: DataFrame, batch_id: int) -> None:
         print(f"batch {batch_id}")
