@@ -68,17 +68,17 @@ def sorted_name_counts(staff: DataFrame) -> DataFrame:
 _JSON_MARKS = re.compile(r'"(?:[^"\\]|\\.)*+(?:"|$)|[{}\[\]]', re.S)
 
 
-def flat_objects(body: str | None) -> Iterator[str]:
-    """Each complete object of a document of concatenated JSON objects, with
-    the objects and arrays inside it replaced by ``null``. Depth is counted, not
-    recursed into, so neither size nor nesting is limited."""
-    depth, kept, at = 0, [], 0
+def json_objects(body: str | None, flat: bool = False) -> Iterator[str]:
+    """Each complete object of a document of concatenated JSON objects; if
+    ``flat``, with the objects and arrays inside it replaced by ``null``. Depth is
+    counted, not recursed into, so neither size nor nesting is limited."""
+    depth, kept, at, start = 0, [], 0, 0
     for mark in _JSON_MARKS.finditer(body or ""):
         sign = mark[0]
         if sign in "{[":
             depth += 1
             if depth == 1:
-                kept, at = [], mark.start()
+                kept, at, start = [], mark.start(), mark.start()
             elif depth == 2:
                 kept += [body[at : mark.start()], "null"]
         elif sign in "}]" and depth:
@@ -86,14 +86,14 @@ def flat_objects(body: str | None) -> Iterator[str]:
             if depth == 1:
                 at = mark.end()
             elif depth == 0:
-                yield "".join([*kept, body[at : mark.end()]])
+                yield "".join([*kept, body[at : mark.end()]]) if flat else body[start : mark.end()]
 
 
 def _salaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for path, body in zip(batch["path"], batch["body"]):
-            for text in flat_objects(body):
+            for text in json_objects(body, flat=True):
                 try:
                     found = json.loads(text)
                 except ValueError:

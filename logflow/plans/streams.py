@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.access import POSITION
-from logflow.operators import offsets as off
 from logflow.plans import access_reports, word_reports
 from logflow.session import new_work_dir
 from logflow.sources.tables import read_table, stream_table

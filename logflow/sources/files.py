@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,10 +48,15 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | str | None =
 def scan_concatenated_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Files of concatenated (possibly pretty-printed) JSON objects: each file
     is read whole and split into complete objects."""
-    from logflow.operators.staff import _OBJECT
+    from logflow.operators.staff import json_objects
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(path, text) for path, body in zip(batch["path"], batch["body"]) for text in json_objects(body)]
+            yield pd.DataFrame(rows, columns=["path", "obj"])
 
     docs = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    objs = docs.select("path", F.explode(F.regexp_extract_all("body", F.lit(_OBJECT), 0)).alias("obj"))
+    objs = docs.mapInPandas(split, "path string, obj string")
     return objs.select("path", F.from_json("obj", schema).alias("o")).select("path", "o.*")
 
 

@@ -1,6 +1,5 @@
 """Column expressions on small made-up rows, including odd ones."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from logflow.functions.access import parse_access

@@ -161,3 +161,17 @@ def test_a_job_keeps_running(spark, tmp_path):
         assert query.isActive and aj.read_usage_counters(spark, out).where("grain = 'day'").count() == 2
     finally:
         query.stop()
+
+
+def test_hourly_windows_are_emitted_once_when_final(spark, tmp_path):
+    stream = _message_stream(spark, str(tmp_path / "log"), [*LATE, LATE[0]])
+    shifted = stream.withColumn(
+        "msg_value",
+        # The last offset moves on by a day, which closes the first window.
+        F.when(F.col("msg_offset") == 3, F.expr("replace(cast(msg_value as string), '1793577600000', '1793664000000')").cast("binary"))
+        .otherwise(F.col("msg_value")),
+    )
+    blocks = spark.createDataFrame([(16777216, 33554431, "c|a|north|t|i")], "start_ip bigint, end_ip bigint, region_info string")
+    out = str(tmp_path / "windows")
+    aj.province_hourly_windows(shifted, blocks, out, str(tmp_path / "checkpoint"))
+    assert [(r.province, r.hits) for r in spark.read.parquet(out).collect()] == [("north", 3)]
