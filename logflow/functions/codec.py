@@ -12,3 +12,8 @@ def be_int64(value: Column) -> Column:
     signed, so no Python runs per row."""
     return F.when(F.length(value) == 8, F.conv(F.hex(value), 16, -10).cast("bigint"))
 
+
+def int64_be(number: Column) -> Column:
+    """A ``bigint`` as 8 bytes, big-endian; the inverse of :func:`be_int64`."""
+    return F.unhex(F.lpad(F.hex(number), 16, "0"))
+

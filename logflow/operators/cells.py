@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.codec import be_int64
+from logflow.functions.codec import be_int64, int64_be
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
 ROW = ["table_name", "row_key"]
@@ -101,6 +101,30 @@ def apply_edits(cells: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def _sum_after(added) -> F.Column:
+    """The counter with ``added``; null where the cell holds no counter or the sum does not fit one."""
+    return F.try_add(F.when(F.col("_stored").isNull(), F.lit(0)).otherwise(be_int64(F.col("cell_value"))), added)
+
+
+def add_to_counters(cells: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add ``added`` of every row of ``sums`` (one per cell, with its ``added_ts``)
+    to its 8-byte counter; an absent cell starts at 0. A cell that cannot take
+    its sum stays as it is."""
+    both = cells.select(*CELL_COLUMNS, F.lit(True).alias("_stored")).join(sums, CELL, "full")
+    total = _sum_after(F.col("added"))
+    return both.where(F.col("_stored") | total.isNotNull()).select(
+        *CELL,
+        F.when(total.isNotNull(), int64_be(total)).otherwise(F.col("cell_value")).alias("cell_value"),
+        F.when(total.isNotNull(), F.col("added_ts")).otherwise(F.col("cell_ts")).alias("cell_ts"),
+    )
+
+
+def not_addable(cells: DataFrame, sums: DataFrame) -> DataFrame:
+    """The rows of ``sums`` that their cells cannot take."""
+    stored = cells.select(*CELL, "cell_value", F.lit(True).alias("_stored"))
+    return sums.join(stored, CELL, "left").where(_sum_after(F.col("added")).isNull()).select(*sums.columns)
+
+
 def scan_cells(
     cells: DataFrame,
     table_name: str,

@@ -62,6 +62,24 @@ def user_time_both_grains(valid: DataFrame) -> DataFrame:
     return hours.unionByName(days)
 
 
+def user_time_cells(valid: DataFrame) -> DataFrame:
+    """User time per hour and per day as sums to add to the counter cells:
+    ``added``, and ``added_ts``, the latest arrival among the messages."""
+    hourly = valid.groupBy(F.date_trunc("hour", F.col("ts")).alias("h"), "user_name").agg(
+        F.sum("duration_ms").alias("added"), F.max("log_time").alias("added_ts")
+    )
+
+    def cell(table: str, period) -> F.Column:
+        return F.struct(F.lit(table).alias("table_name"), F.concat(period, F.lit("-"), "user_name").alias("row_key"))
+
+    both = F.array(cell("access-log-hour", hour_label(F.col("h"))), cell("access-log-day", compact_day_label(F.col("h"))))
+    return (
+        hourly.select(F.inline(both), F.lit("feature").alias("family"), F.lit("time").alias("qualifier"), "added", "added_ts")
+        .groupBy("table_name", "row_key", "family", "qualifier")
+        .agg(F.sum("added").alias("added"), F.max("added_ts").alias("added_ts"))
+    )
+
+
 def hits_by_day_province(valid_with_province: DataFrame) -> DataFrame:
     return valid_with_province.groupBy(day_label(F.col("ts")).alias("day"), "province").agg(F.count(F.lit(1)).alias("hits"))
 

@@ -87,6 +87,39 @@ PROVINCE_COUNTS_SQL = VALID_WITH_PROVINCE_CTE + """
 SELECT strftime(ts, '%Y-%m-%d') AS day, province, count(*) AS hits FROM vp GROUP BY 1, 2
 """
 
+PROVINCE_COUNTS_BY_BATCH_SQL = VALID_WITH_PROVINCE_CTE + """
+SELECT strftime(log_time AT TIME ZONE 'UTC', '%Y-%m-%d-%H') AS batch_hour, strftime(ts, '%Y-%m-%d') AS day, province,
+       sum(count(*)) OVER (PARTITION BY day, province ORDER BY batch_hour)::BIGINT AS hits
+FROM vp GROUP BY 1, 2, 3
+"""
+
+USAGE_STORE_INCREMENT_SQL = PARSED_POSITIONS_CTE + """,
+sums AS (
+  SELECT 'access-log-hour' AS table_name, strftime(ts, '%Y-%m-%d-%H') || '-' || user_name AS row_key, sum(duration_ms) AS n, max(log_time) AS latest
+  FROM valid GROUP BY 1, 2
+  UNION ALL
+  SELECT 'access-log-day', strftime(ts, '%Y%m%d') || '-' || user_name, sum(duration_ms), max(log_time) FROM valid GROUP BY 1, 2
+),
+cells AS (
+  SELECT *, family = 'feature' AND qualifier = 'time' AS counter,
+         CASE WHEN octet_length(cell_value) = 8 THEN ('0x' || hex(cell_value))::HUGEINT END AS u
+  FROM usage_cells
+),
+totals AS (
+  SELECT c.*, s.latest, n + CASE WHEN u >= 9223372036854775808 THEN u - 18446744073709551616 ELSE u END AS total
+  FROM cells c LEFT JOIN sums s ON counter AND s.table_name = c.table_name AND s.row_key = c.row_key
+),
+absent AS (
+  SELECT * FROM sums s WHERE NOT EXISTS (SELECT 1 FROM cells c WHERE counter AND s.table_name = c.table_name AND s.row_key = c.row_key)
+)
+SELECT table_name, row_key, family, qualifier,
+       CASE WHEN total IS NULL THEN cell_value ELSE unhex(printf('%016X', total::BIGINT)) END AS cell_value,
+       CASE WHEN total IS NULL THEN cell_ts ELSE latest END AS cell_ts
+FROM totals
+UNION ALL
+SELECT table_name, row_key, 'feature', 'time', unhex(printf('%016X', n::BIGINT)), latest FROM absent
+"""
+
 PROVINCE_LAST_SEEN_SQL = VALID_WITH_PROVINCE_CTE + """
 SELECT strftime(ts, '%Y-%m-%d') AS day, province, make_timestamp(max(start_ms) * 1000) AS last_seen FROM vp GROUP BY 1, 2
 """

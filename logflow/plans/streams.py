@@ -17,7 +17,7 @@ from logflow.plans import access_reports, word_reports
 from logflow.session import new_work_dir
 from logflow.sources.tables import read_table, stream_table
 from logflow.streaming import access_jobs as aj
-from logflow.streaming import jdbc
+from logflow.streaming import jdbc, sinks
 from logflow.streaming import word_jobs as wj
 
 
@@ -53,6 +53,19 @@ def usage_counters_stream(spark: SparkSession, base: str) -> DataFrame:
     return aj.read_usage_counters(spark, out)
 
 
+def usage_store_increment(spark: SparkSession, base: str) -> DataFrame:
+    out, ck = _work(spark, "usage_store")
+    cells = read_table(spark, base, "usage_cells")
+    aj.usage_store(_messages(spark, base), cells, out, ck)
+    return aj.read_usage_store(spark, cells, out)
+
+
+def province_counts_by_batch(spark: SparkSession, base: str) -> DataFrame:
+    out, ck = _work(spark, "province_counts_by_hour")
+    aj.province_counts_by_hour(_messages(spark, base), read_table(spark, base, "ip_blocks"), out, ck)
+    return sinks.read_running_totals(spark, out, ["batch_hour", "day", "province"], ["hits"])
+
+
 def province_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _work(spark, "province_counts")
     aj.province_counts(_messages(spark, base), read_table(spark, base, "ip_blocks"), out, ck)
@@ -144,6 +157,12 @@ def word_count_per_batch(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select("path", "word", "count")
 
 
+def word_count_sql_by_batch(spark: SparkSession, base: str) -> DataFrame:
+    out, ck = _work(spark, "word_count_sql")
+    wj.sql_counts_by_file(_lines(spark, base), out, ck)
+    return sinks.read_running_totals(spark, out, ["path", "word"], ["num", "cnt"])
+
+
 def word_count_batch_files(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _work(spark, "word_count_batch_files")
     wj.per_batch_text_files(_lines(spark, base), out, ck)

@@ -16,6 +16,13 @@ EXPLODE_TOKENS_SQL = TOKENS_CTE + "SELECT path, line_no, CAST(pos AS INTEGER) AS
 
 WORD_COUNT_PER_BATCH_SQL = TOKENS_CTE + "SELECT path, word, count(*) AS count FROM tokens GROUP BY 1, 2"
 
+WORD_COUNT_SQL_BY_BATCH_SQL = TOKENS_CTE + """,
+files AS (SELECT path, max(modified) AS modified FROM word_drops GROUP BY 1)
+SELECT path, word, count(*) AS num,
+       (sum(count(*)) OVER (PARTITION BY word ORDER BY modified, path COLLATE "C"))::BIGINT AS cnt
+FROM tokens JOIN files USING (path) GROUP BY modified, path, word
+"""
+
 WORD_COUNT_BATCH_FILES_SQL = TOKENS_CTE + """
 SELECT path, '(' || word || ',' || CAST(count(*) AS VARCHAR) || ')' AS text FROM tokens GROUP BY path, word
 """

@@ -16,14 +16,16 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Lines of files as they arrive in ``folder``: (path, line). Each file is
+    """Lines of files as they arrive in ``folder``: (path, modified, line). Each file is
     read once, whole, in modification-time order; with one file per trigger a
     file is one batch. Files must be complete when they appear (write then
     move into the folder)."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return reader.load(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified"), F.col("value").alias("line")
+    )
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType | str, sep: str = ",", max_files_per_trigger: int | None = None) -> DataFrame:

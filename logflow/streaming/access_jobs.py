@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.access import POSITION, parse_access, valid_access
+from logflow.operators import cells as c
 from logflow.operators import usage
 from logflow.operators.enrich import with_province
 from logflow.streaming import sinks
@@ -65,8 +66,31 @@ def read_usage_counters(spark: SparkSession, out: str) -> DataFrame:
     return table("hour", "hourly").unionByName(table("day", "daily"))
 
 
-def _valid_with_province(messages: DataFrame, blocks: DataFrame, fields: list[str], repeats: bool) -> DataFrame:
-    valid = valid_access(messages, fields=[*fields, "ip"], keep=POSITION)
+def usage_store(messages: DataFrame, cells: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
+    """Add user time to the hourly and daily counters of a cell store.
+
+    Each batch writes its sums for both tables to its own folder below
+    ``out/added``, so a replayed batch adds nothing, and those that the stored
+    ``cells`` cannot take to ``out/not_added``."""
+    valid = valid_access(messages, fields=["ts", "user_name", "duration_ms"], keep=[*POSITION, "log_time"])
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(usage.user_time_cells(df), f"{out}/added", batch_id)
+        added = df.sparkSession.read.parquet(sinks.batch_path(f"{out}/added", batch_id))
+        sinks.write_batch(c.not_addable(cells, added), f"{out}/not_added", batch_id)
+
+    return for_each_batch(distinct_positions(valid, repeats), batch, checkpoint, interval=interval)
+
+
+def read_usage_store(spark: SparkSession, cells: DataFrame, out: str) -> DataFrame:
+    """The cell store with everything added so far."""
+    added = sinks.read_batches(spark, f"{out}/added")
+    sums = added.groupBy(*c.CELL).agg(F.try_sum("added").alias("added"), F.max("added_ts").alias("added_ts"))
+    return c.add_to_counters(cells, sums)
+
+
+def _valid_with_province(messages: DataFrame, blocks: DataFrame, fields: list[str], repeats: bool, keep: tuple[str, ...] = ()) -> DataFrame:
+    valid = valid_access(messages, fields=[*fields, "ip"], keep=[*POSITION, *keep])
     return with_province(distinct_positions(valid, repeats), blocks).drop("ip")
 
 
@@ -83,6 +107,20 @@ def province_counts(messages: DataFrame, blocks: DataFrame, out: str, checkpoint
     return for_each_batch(counts, batch, checkpoint, mode="update", interval=interval)
 
 
+def province_counts_by_hour(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
+    """Which (day, province) totals the messages of each arrival hour changed,
+    and their values after that hour. A batch may hold a part of an hour, one
+    hour or many."""
+    valid = _valid_with_province(messages, blocks, ["ts"], repeats, keep=("log_time",))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        hour, day = usage.hour_label(F.col("log_time")), usage.day_label(F.col("ts"))
+        counts = df.groupBy(hour.alias("batch_hour"), day.alias("day"), "province").agg(F.count(F.lit(1)).alias("new_hits"))
+        sinks.write_running_totals(counts, out, batch_id, ["batch_hour"], ["day", "province"], "new_hits", "hits")
+
+    return for_each_batch(valid, batch, checkpoint, interval=interval)
+
+
 def province_last_seen(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
     """Latest event time per (day, province), stored as the current value."""
     valid = _valid_with_province(messages, blocks, ["start_ms", "ts"], repeats)

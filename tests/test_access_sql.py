@@ -31,6 +31,8 @@ CASES = [
 STREAM_CASES = [
     ("usage_counters_stream", streams.usage_counters_stream, sql.USAGE_COUNTERS_SQL),
     ("province_counts_stream", streams.province_counts_stream, sql.PROVINCE_COUNTS_SQL),
+    ("usage_store_increment", streams.usage_store_increment, sql.USAGE_STORE_INCREMENT_SQL),
+    ("province_counts_by_batch", streams.province_counts_by_batch, sql.PROVINCE_COUNTS_BY_BATCH_SQL),
     ("province_last_seen_stream", streams.province_last_seen_stream, sql.PROVINCE_LAST_SEEN_SQL),
     ("log_landing_by_day", streams.log_landing_by_day, sql.LOG_LANDING_BY_DAY_SQL),
     ("tag_and_route_lines_stream", streams.tag_and_route_lines, sql.TAG_AND_ROUTE_LINES_SQL),

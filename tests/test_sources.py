@@ -2,8 +2,12 @@
 
 import json
 
+import pandas as pd
+
 from logflow.sources import files
+from logflow.sources.tables import stream_table
 from logflow.streaming import sinks
+from logflow.streaming.runner import run_available
 
 
 def test_text_and_json_files(spark, tmp_path):
@@ -20,3 +24,14 @@ def test_console_sink(spark, capsys):
     sinks.console_sink()(spark.createDataFrame([("seen",)], "word string"), 3)
     shown = capsys.readouterr().out
     assert "batch 3" in shown and "seen" in shown
+
+
+def test_a_table_streams_from_any_store(spark, tmp_path):
+    (tmp_path / "tables").mkdir()
+    pd.DataFrame({"n": [1, 2]}).to_parquet(tmp_path / "tables" / "t.parquet")
+    spark.range(3).write.parquet(str(tmp_path / "tables" / "parts.parquet"))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shelf.link./in", f"file://{tmp_path}/tables")
+    for name, rows in (("t", 2), ("parts", 3)):
+        out = str(tmp_path / name)
+        run_available(stream_table(spark, "viewfs://shelf/in", name).writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{out}-checkpoint"))
+        assert spark.read.parquet(out).count() == rows

@@ -137,6 +137,51 @@ def test_late_messages_always_count(spark, tmp_path):
     assert sorted(r.msg_offset for r in spark.read.parquet(at("passed")[0]).collect()) == [0, 2]
 
 
+def test_late_hours_change_the_totals_after_them(spark, tmp_path):
+    blocks = spark.createDataFrame([(16777216, 33554431, "c|a|north|t|i")], "start_ip bigint, end_ip bigint, region_info string")
+    folder, out = str(tmp_path / "log"), str(tmp_path / "out")
+    aj.province_counts_by_hour(_message_stream(spark, folder, [*LATE, LATE[0]]), blocks, out, str(tmp_path / "checkpoint"))
+    found = sinks.read_running_totals(spark, out, ["batch_hour", "day", "province"], ["hits"]).collect()
+    assert sorted((r.batch_hour, r.hits) for r in found) == [("2026-11-01-00", 1), ("2026-11-02-00", 2), ("2026-11-20-00", 4)]
+
+
+def test_stored_counters_grow_once_and_across_a_restart(spark, tmp_path):
+    ten, broken = (10).to_bytes(8, "big"), b"x"
+    rows = [("access-log-day", "20261102-u0", ten), ("access-log-day", "20261102-u1", broken), ("access-log-hour", "other", ten)]
+    cells = spark.createDataFrame(
+        [(t, k, "feature", "time", v, None) for t, k, v in rows],
+        "table_name string, row_key string, family string, qualifier string, cell_value binary, cell_ts timestamp",
+    )
+    folder, out, ck = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    aj.usage_store(_message_stream(spark, folder, [*LATE[:2], LATE[0]]), cells, out, ck)
+    aj.usage_store(_message_stream(spark, folder, [LATE[2], LATE[1]], start=5), cells, out, ck)
+    store = {r.row_key: bytes(r.cell_value) for r in aj.read_usage_store(spark, cells, out).collect()}
+    day, hour = "20261102", "2026-11-02-00"
+    assert store == {
+        f"{day}-u0": (2010).to_bytes(8, "big"), f"{day}-u1": broken, "other": ten,
+        f"{hour}-u0": (2000).to_bytes(8, "big"), f"{hour}-u1": (1000).to_bytes(8, "big"),
+    }
+    assert [(r.row_key, r.added) for r in spark.read.parquet(f"{out}/not_added").collect()] == [(f"{day}-u1", 1000)]
+
+
+def test_sql_counts_of_a_watched_folder(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    now = time.time() - 100
+    _drop(str(inbox), "b.txt", ["x,y,x"], now)
+    _drop(str(inbox), "a.txt", ["x,z"], now + 1)
+    out = str(tmp_path / "out")
+    query = wj.sql_counts_by_file(stream_text_files(spark, str(inbox)), out, str(tmp_path / "ck"), interval="1 second")
+    try:
+        query.processAllAvailable()
+        found = sinks.read_running_totals(spark, out, ["path", "word"], ["num", "cnt"]).collect()
+    finally:
+        query.stop()
+    assert {(os.path.basename(r.path), r.word, r.num, r.cnt) for r in found} == {
+        ("b.txt", "x", 2, 2), ("b.txt", "y", 1, 1), ("a.txt", "x", 1, 3), ("a.txt", "z", 1, 1)
+    }
+
+
 def test_resumed_group_counts_each_message_once(spark, tmp_path):
     folder, out = str(tmp_path / "log"), str(tmp_path / "out")
     stored = spark.createDataFrame([("access", "g", 0, 1)], "topic string, groupid string, partitions int, next_offset bigint")
