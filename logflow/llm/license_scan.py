@@ -33,13 +33,13 @@ BASE_PHRASES = {
     b"all rights reserved": "reserved",
 }
 
-# Licence families with numbered versions: label, name before "license", abbreviation, versions.
+# Licence families with numbered versions: label, name before "license", abbreviation if any, versions.
 VERSIONED = [
     ("gpl", "(?:gnu )?general public", "gpl", "1 2 3"),
     ("lgpl", "(?:gnu )?(?:lesser|library) general public", "lgpl", "2 2.1 3"),
     ("agpl", "(?:gnu )?affero general public", "agpl", "1 3"),
     ("gfdl", "(?:gnu )?free documentation", "gfdl", "1.1 1.2 1.3"),
-    ("apache", "apache(?: software)?", "apache2", "1.0 1.1 2.0"),
+    ("apache", "apache(?: software)?", "", "1.0 1.1 2.0"),
     ("mpl", "mozilla public", "mpl", "1.0 1.1 2.0"),
     ("epl", "eclipse public", "epl", "1.0 2.0"),
     ("eupl", "european union public", "eupl", "1.0 1.1 1.2"),
@@ -47,7 +47,7 @@ VERSIONED = [
     ("cpl", "common public", "cpl", "1.0"),
     ("osl", "open software", "osl", "1.0 1.1 2.0 2.1 3.0"),
     ("afl", "academic free", "afl", "1.1 1.2 2.0 2.1 3.0"),
-    ("artistic", "artistic", "artistic license", "1.0 2.0"),
+    ("artistic", "artistic", "", "1.0 2.0"),
     ("ofl", "(?:sil )?open font", "ofl", "1.0 1.1"),
     ("bsl", "boost software", "bsl", "1.0"),
     ("odbl", "open database", "odbl", "1.0"),
@@ -79,7 +79,47 @@ SINGLE = [
     ("public-domain", "public domain", r"(?:in|into|to) the public domain|public domain dedication"),
     ("copyright", "copyright", r"copyright (?:c )?(?:19|20)[0-9]{2}(?: (?:19|20)[0-9]{2})*"),
     ("proprietary", "proprietary", r"proprietary and confidential|proprietary licen[cs]e"),
+    ("apache", "apache2", r"apache2"),
+    ("apache", "except in compliance", r"you may not use this file except in compliance with the licen[cs]e"),
+    ("mit", "mit", r"(?:released|distributed|available|published) under (?:the )?(?:terms of the )?mit|mit x11(?: licen[cs]e)?"),
+    ("mit", "expat", r"expat licen[cs]e"),
+    ("x11", "x11", r"x11 licen[cs]e"),
+    ("bsd", "neither the name", r"neither the names? of .{1,200}? may be used to endorse or promote products"),
+    ("bsd", "bsd", r"(?:licen[cs]ed|released|distributed) under (?:the )?(?:terms of the )?bsd"),
+    ("gpl", "this program is free", r"this program is free software you can redistribute it and or modify it"),
+    ("lgpl", "this library is free", r"this library is free software you can redistribute it and or modify it"),
+    ("lgpl", "lesser gpl", r"(?:gnu )?lesser gpl"),
+    ("agpl", "affero gpl", r"(?:gnu )?affero gpl"),
+    ("zlib", "altered source", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", r"do what the fuck you want to public licen[cs]e"),
+    ("cc0", "no rights reserved", r"no rights reserved"),
+    ("ms-pl", "microsoft public", r"microsoft public licen[cs]e"),
+    ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal licen[cs]e"),
+    ("python", "python", r"python software foundation licen[cs]e|psf licen[cs]e"),
+    ("postgresql", "postgresql", r"postgresql licen[cs]e"),
+    ("php", "php", r"php licen[cs]e"),
+    ("openssl", "openssl", r"openssl licen[cs]e"),
+    ("ncsa", "ncsa", r"(?:university of illinois )?ncsa(?: open source)? licen[cs]e"),
+    ("beerware", "beer", r"beer ?ware(?: licen[cs]e)?"),
+    ("sspl", "server side public", r"server side public licen[cs]e"),
+    ("busl", "business source", r"business source licen[cs]e"),
+    ("ogl", "open government", r"open government licen[cs]e"),
+    ("json", "good not evil", r"the software shall be used for good not evil"),
 ]
+# Names that mean a licence only with its version: "Apache 2.4" is a server.
+EXACT_NAMES = [
+    ("apache-2.0", "apache", r"(?:apache(?: v?| ?v| version )2(?: 0)?|apache2 0)(?! [0-9]{1,2} )"),
+    ("apache-1.1", "apache", r"apache(?: v?| ?v| version )1 1(?! [0-9]{1,2} )"),
+    ("apache-1.0", "apache", r"apache(?: v?| ?v| version )1 0(?! [0-9]{1,2} )"),
+    ("artistic-2.0", "artistic", r"artistic 2 0"),
+    ("artistic-1.0", "artistic", r"artistic 1 0"),
+]
+# SPDX identifiers that say too little without "SPDX-License-Identifier:" or another identifier before them.
+SPDX = (
+    "MIT MIT-0 ISC 0BSD BSD-2-Clause BSD-3-Clause BSD-4-Clause Zlib libpng-2.0 X11 NCSA PostgreSQL Python-2.0 PSF-2.0 PHP-3.01 "
+    "Ruby Vim curl OpenSSL Beerware MS-PL MS-RL UPL-1.0 BlueOak-1.0.0 MulanPSL-2.0 SSPL-1.0 BUSL-1.1 Unicode-3.0 W3C JSON"
+).split()
 
 EXACT, FAMILY, WORDING = 0, 1, 2
 CERTAINTY = {EXACT: 1.0, FAMILY: 0.8, WORDING: 0.6}
@@ -105,18 +145,22 @@ def _rule(priority: int, label: str, keyword: str, expression: str) -> Rule:
 
 
 def _version(number: str) -> str:
-    """"2.0" as it stands among words: 2 0, v2 0, version 2, and so on."""
+    """"2.0" as it stands after a name: 2 0, v2 0, version 2, or joined to the name as in gplv2."""
     major, _, minor = number.partition(".")
     tail = f" {minor}" if minor not in ("", "0") else "(?: 0)?"
-    return rf"(?: version| v| ver)? v?{major}{tail}"
+    return rf"(?: version| v| ver)? ?v?{major}{tail}"
 
 
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
     """All rules, in the order in which their detections are accepted."""
     found = [_rule(WORDING if label == "copyright" else FAMILY, label, key, expression) for label, key, expression in SINGLE]
+    found += [_rule(EXACT, *name) for name in EXACT_NAMES]
+    for name in SPDX:
+        words = re.sub("[-.]", " ", name.lower())
+        found.append(_rule(EXACT, name.lower(), "spdx", f"(?:identifier|or|and) {words}"))
     for label, spelt, short, versions in VERSIONED:
-        for keyword, name in (("licen", f"{spelt} licen[cs]e"), (short, short)):
+        for keyword, name in [("licen", f"{spelt} licen[cs]e"), (short, short)][: 1 + bool(short)]:
             found.append(_rule(FAMILY, label, keyword, name))
             for number in versions.split():
                 exact = name + _version(number)

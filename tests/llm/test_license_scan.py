@@ -17,6 +17,18 @@ NOTICES = {
     "Creative Commons Attribution-NonCommercial 4.0 International": {"cc-by-nc-4.0"},
     "MIT License. Copyright (c) 2020-2021 Somebody": {"mit", "copyright"},
     "Permission is hereby granted, free of charge, to any person obtaining a copy": {"mit"},
+    "GPLv3": {"gpl-3"},
+    "LGPLv2.1": {"lgpl-2.1"},
+    "AGPLv3 or later": {"agpl-3-or-later"},
+    "Apache-2.0": {"apache-2.0"},
+    "Apache 2.0": {"apache-2.0"},
+    "ApacheV2": {"apache-2.0"},
+    "served by Apache 2.4.41 and Apache 2.0.52": set(),
+    "SPDX-License-Identifier: MIT": {"mit"},
+    "SPDX-License-Identifier: (BSD-3-Clause OR MIT-0 OR Apache-2.0)": {"bsd-3-clause", "mit-0", "apache-2.0"},
+    "SPDX-License-Identifier: GPL-2.0-or-later": {"gpl-2-or-later"},
+    "Artistic-2.0": {"artistic-2.0"},
+    "This is free and unencumbered software released into the public domain.": {"unlicense"},
     "a permit, an artist, common sense and a general": set(),
 }
 
