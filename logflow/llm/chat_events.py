@@ -71,7 +71,7 @@ def final_messages(events: DataFrame) -> DataFrame:
     """``conv_id, message, role, text``: what each message of a log says in the end."""
     whole_text = F.col("kind").isin("edit", "regenerate")
     folded = events.groupBy("conv_id", "message").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text")))).alias("log"),
+        F.sort_array(F.collect_set(F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text")))).alias("log"),
         F.max(F.when(whole_text, F.col("seq"))).alias("reset"),
         F.max(F.when(F.col("kind") == "start", F.col("role"))).alias("role"),
     )

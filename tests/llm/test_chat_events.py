@@ -40,3 +40,10 @@ def test_logs_fold_to_final_messages(spark):
         3: ([("assistant", "x" * 100_000)], "x" * 100_000),
     }
     assert ce.conversation_digests(events.limit(0)).count() == 0
+
+
+def test_events_delivered_twice_count_once(spark):
+    log = [(1, 1, 1, "start", "assistant", None), (1, 2, 1, "delta", None, "draft"), (1, 3, 1, "edit", None, "ha"), (1, 4, 1, "delta", None, "ha")]
+    events = spark.createDataFrame([(*e, "other") for e in log + log[1:]], SCHEMA)
+    [r] = ce.formatted_conversations(events).collect()
+    assert ce.read_turns(r.formatted) == [("assistant", "haha")] and ce.learnt_text(r.formatted, r["mask"]) == "haha"
