@@ -14,6 +14,8 @@ BLOCK_TAGS = frozenset(
 )
 # Elements whose text is never shown as prose.
 HIDDEN_TAGS = frozenset("head script style noscript template textarea select button svg iframe object title".split())
+# Elements that can stand in a head; any other, or text, ends a head that was not closed.
+HEAD_TAGS = frozenset("title meta link base style script noscript template".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element of the first kind ends an open one of the second kind.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -63,6 +65,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == ["head"] and tag not in HEAD_TAGS:
+            self.hidden.clear()
         if self.hidden or tag in HIDDEN_TAGS:
             if tag not in VOID_TAGS and (tag in HIDDEN_TAGS or tag == self.hidden[0]):
                 self.hidden.append(tag)
@@ -98,6 +102,8 @@ class PageTree(HTMLParser):
             self.end_element({tag})
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.pieces.append(data)
             if self.link_depth:

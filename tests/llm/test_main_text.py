@@ -28,6 +28,13 @@ def test_article_without_its_surroundings(model):
         assert mt.main_text(empty, model) == ""
 
 
+def test_head_and_body_tags_may_be_left_out(model):
+    for start in ("<html><head><title>T</title><meta charset=utf-8><script>x</script>", "<title>T</title>", "<head>\n<link href=x>\n"):
+        assert [n.text for n in PageTree(start + "<article><p>Text").nodes if n.text] == ["Text"]
+        assert [n.text for n in PageTree(start + "Text").nodes if n.text] == ["Text"]
+    assert mt.main_text(PAGE.replace("</head><body>", ""), model) == mt.main_text(PAGE, model)
+
+
 def test_marginals_match_all_states(model):
     nodes = PageTree("<div class='post'><p>One two.<p>Three <a>four</a></div><nav>x</nav>").nodes
     weights = {}
