@@ -158,7 +158,7 @@ def rules() -> list[Rule]:
     found += [_rule(EXACT, *name) for name in EXACT_NAMES]
     for name in SPDX:
         words = re.sub("[-.]", " ", name.lower())
-        found.append(_rule(EXACT, name.lower(), "spdx", f"(?:identifier|or|and) {words}"))
+        found.append(_rule(EXACT, name.lower(), "spdx", f"(?:identifier|(?:[0-9]+|clause|only|later|mit|isc|zlib) (?:or|and)) {words}"))
     for label, spelt, short, versions in VERSIONED:
         for keyword, name in [("licen", f"{spelt} licen[cs]e"), (short, short)][: 1 + bool(short)]:
             found.append(_rule(FAMILY, label, keyword, name))

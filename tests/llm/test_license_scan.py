@@ -26,6 +26,7 @@ NOTICES = {
     "served by Apache 2.4.41 and Apache 2.0.52": set(),
     "SPDX-License-Identifier: MIT": {"mit"},
     "SPDX-License-Identifier: (BSD-3-Clause OR MIT-0 OR Apache-2.0)": {"bsd-3-clause", "mit-0", "apache-2.0"},
+    "SPDX-License-Identifier: MIT\nBindings for Python and Ruby, by people of Harvard and MIT": {"mit"},
     "SPDX-License-Identifier: GPL-2.0-or-later": {"gpl-2-or-later"},
     "Artistic-2.0": {"artistic-2.0"},
     "This is free and unencumbered software released into the public domain.": {"unlicense"},
