@@ -36,7 +36,7 @@ from logflow.llm.staging import stored
 from logflow.sources.tables import read_table
 
 TRAINING_ROWS = 12_000
-CANDIDATES = 2_000  # word beginnings that a dictionary is chosen from
+CANDIDATES = 1_000  # word beginnings that a dictionary is chosen from
 ENTRIES = 100  # in a dictionary
 CERTAIN = 5  # standard errors between the shares of both kinds of text
 LEAST_GAIN = 0.01  # share of its texts that an entry must still tell something about
@@ -182,10 +182,18 @@ def toxicity_model(texts: DataFrame) -> ToxicityModel:
     likely = [[r["word"] for r in counted.orderBy(order, "word").limit(CANDIDATES).collect()] for order in (F.desc("more"), F.asc("more"))]
     both = [*dict.fromkeys(likely[0] + likely[1])]
     place = {word: i for i, word in enumerate(both)}
-    held = texts.select("toxic", F.array_intersect(word_beginnings(F.col("text")), F.lit(both)).alias("held")).toPandas()
-    table = np.zeros((len(held), len(both)), bool)
-    for row, some in zip(table, held["held"]):
-        row[[place[word] for word in some]] = True
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            table = np.zeros((len(batch), len(both)), bool)
+            for row, some in zip(table, batch["held"]):
+                row[[place[word] for word in some]] = True
+            yield pd.DataFrame({"toxic": batch["toxic"], "held": [row.tobytes() for row in np.packbits(table, axis=1)]})
+
+    words_held = texts.select("toxic", F.array_intersect(word_beginnings(F.col("text")), F.lit(both)).alias("held"))
+    held = words_held.mapInPandas(packed, "toxic int, held binary").toPandas()
+    bits = np.frombuffer(b"".join(held["held"]), np.uint8).reshape(len(held), -1)
+    table = np.unpackbits(bits, axis=1, count=len(both)).astype(bool)
     toxic = (held["toxic"] == 1).to_numpy()
     model = ToxicityModel(telling_entries(table[toxic], table[~toxic], both), telling_entries(table[~toxic], table[toxic], both))
 
