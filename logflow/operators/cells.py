@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions.codec import be_int64, int64_be
+from logflow.functions.sums import exact_sum
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
 ROW = ["table_name", "row_key"]
@@ -148,7 +149,7 @@ def scan_cells(
     return out.select("row_key", "family", "qualifier", "cell_value", "cell_ts")
 
 
-HOUR_KEY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})[-_](.+)\z"
+HOUR_KEY = r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})[-_](.+)\z"
 
 
 def hourly_counter_report(cells: DataFrame) -> DataFrame:
@@ -178,6 +179,7 @@ def unequal_totals(cells: DataFrame) -> DataFrame:
     day = F.when(hourly, F.replace(F.substring(key, 1, 10), F.lit("-"), F.lit(""))).otherwise(F.substring(key, 1, 8))
     user = F.when(hourly, F.substring(key, 15, 2**31 - 1)).otherwise(F.substring(key, 10, 2**31 - 1))
     totals = times.groupBy(day.alias("day"), user.alias("user_name")).agg(
-        F.sum(F.when(hourly, ms)).alias("hour_total"), F.sum(F.when(daily, ms)).alias("day_total")
+        exact_sum(F.when(hourly, ms)).alias("hour_total"), exact_sum(F.when(daily, ms)).alias("day_total")
     )
-    return totals.where(~F.col("hour_total").eqNullSafe(F.col("day_total")))
+    unequal = totals.where(~F.col("hour_total").eqNullSafe(F.col("day_total")))
+    return unequal.select("day", "user_name", *[F.col(c).try_cast("bigint").alias(c) for c in ("hour_total", "day_total")])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions.access import POSITION, valid_access
+from logflow.functions.sums import exact_sum, whole_sum
 
 
 def hour_label(ts) -> F.Column:
@@ -42,21 +43,22 @@ def valid_positions(messages: DataFrame, fields: list[str], keep: list[str] | No
 def user_time(valid: DataFrame, grain: str) -> DataFrame:
     """Sum of ``duration_ms`` per (period, user); a visit counts wholly in its
     start hour (``grain='hour'``, ``yyyy-MM-dd-HH``) or day (``'day'``,
-    ``yyyyMMdd``)."""
+    ``yyyyMMdd``). A sum that does not fit 64 bits is null."""
     label = hour_label(F.col("ts")) if grain == "hour" else compact_day_label(F.col("ts"))
-    return valid.groupBy(label.alias("period"), "user_name").agg(F.sum("duration_ms").alias("duration_ms"))
+    return valid.groupBy(label.alias("period"), "user_name").agg(whole_sum(F.col("duration_ms")).alias("duration_ms"))
 
 
 def user_time_both_grains(valid: DataFrame) -> DataFrame:
     """Hourly and daily user time from one pass: hourly sums are computed
     once and rolled up to days (an hour lies in exactly one day)."""
     hourly = valid.groupBy(F.date_trunc("hour", F.col("ts")).alias("h"), "user_name").agg(
-        F.sum("duration_ms").alias("duration_ms")
+        exact_sum(F.col("duration_ms")).alias("total")
     )
-    hours = hourly.select(F.lit("hour").alias("grain"), hour_label(F.col("h")).alias("period"), "user_name", "duration_ms")
+    fitting = F.col("total").try_cast("bigint").alias("duration_ms")
+    hours = hourly.select(F.lit("hour").alias("grain"), hour_label(F.col("h")).alias("period"), "user_name", fitting)
     days = (
         hourly.groupBy(compact_day_label(F.col("h")).alias("period"), "user_name")
-        .agg(F.sum("duration_ms").alias("duration_ms"))
+        .agg(F.sum("total").try_cast("bigint").alias("duration_ms"))
         .select(F.lit("day").alias("grain"), "period", "user_name", "duration_ms")
     )
     return hours.unionByName(days)
@@ -66,7 +68,7 @@ def user_time_cells(valid: DataFrame) -> DataFrame:
     """User time per hour and per day as sums to add to the counter cells:
     ``added``, and ``added_ts``, the latest arrival among the messages."""
     hourly = valid.groupBy(F.date_trunc("hour", F.col("ts")).alias("h"), "user_name").agg(
-        F.sum("duration_ms").alias("added"), F.max("log_time").alias("added_ts")
+        exact_sum(F.col("duration_ms")).alias("added"), F.max("log_time").alias("added_ts")
     )
 
     def cell(table: str, period) -> F.Column:
@@ -76,7 +78,7 @@ def user_time_cells(valid: DataFrame) -> DataFrame:
     return (
         hourly.select(F.inline(both), F.lit("feature").alias("family"), F.lit("time").alias("qualifier"), "added", "added_ts")
         .groupBy("table_name", "row_key", "family", "qualifier")
-        .agg(F.sum("added").alias("added"), F.max("added_ts").alias("added_ts"))
+        .agg(F.sum("added").try_cast("bigint").alias("added"), F.max("added_ts").alias("added_ts"))
     )
 
 
@@ -94,7 +96,7 @@ def last_seen_by_day_province(valid_with_province: DataFrame) -> DataFrame:
 
 def traffic_by_day_province(valid_with_province: DataFrame) -> DataFrame:
     return valid_with_province.groupBy(day_label(F.col("ts")).alias("day"), "province").agg(
-        F.count(F.lit(1)).alias("hits"), F.sum("traffic").alias("traffic")
+        F.count(F.lit(1)).alias("hits"), whole_sum(F.col("traffic")).alias("traffic")
     )
 
 
@@ -143,7 +145,7 @@ def sessions(valid: DataFrame, gap: str = "30 minutes") -> DataFrame:
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
-        F.sum("duration_ms").alias("duration_ms"),
+        whole_sum(F.col("duration_ms")).alias("duration_ms"),
     ).drop("session_window")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.functions.sums import whole_sum
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -33,8 +35,8 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None, fmt:
 
 
 def counter_totals(batches: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Counters are the sums of per-batch deltas."""
-    return batches.groupBy(*keys).agg(F.sum(value).alias(value))
+    """Counters are the sums of per-batch deltas; null if the sum or a delta did not fit 64 bits."""
+    return batches.groupBy(*keys).agg(F.when(F.every(F.col(value).isNotNull()), whole_sum(F.col(value))).alias(value))
 
 
 def keyed_latest(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
