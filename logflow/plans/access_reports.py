@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.access import POSITION, parse_access
+from logflow.functions.sums import whole_sum
 from logflow.operators.enrich import with_province
 from logflow.operators.ranking import top_n_per_group
 from logflow.operators import usage
@@ -89,7 +90,7 @@ def traffic_by_province_day(spark: SparkSession, base: str) -> DataFrame:
 def top_users_by_day(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     valid = _valid(spark, base, ["ts", "duration_ms", "user_name"])
     sums = valid.groupBy(usage.day_label(F.col("ts")).alias("day"), "user_name").agg(
-        F.sum("duration_ms").alias("duration_ms")
+        whole_sum(F.col("duration_ms")).alias("duration_ms")
     )
     ranked = top_n_per_group(sums, ["day"], [F.desc("duration_ms"), F.asc("user_name")], n)
     return ranked.select("day", F.col("rank").cast("int"), "user_name", "duration_ms")
@@ -187,7 +188,7 @@ def usage_counter_rollup(spark: SparkSession, base: str, upto: str = "2026-11-20
     valid = _valid(spark, base, ["ts", "duration_ms", "user_name"], keep=["log_time"])
     hourly = valid.groupBy(
         F.date_format("log_time", "yyyy-MM-dd").alias("segment"), usage.hour_label(F.col("ts")).alias("hour"), "user_name"
-    ).agg(F.sum("duration_ms").alias("duration_ms"))
+    ).agg(whole_sum(F.col("duration_ms")).alias("duration_ms"))
     rollup.create_store(hourly, root)
     rollup.roll_up(spark, root, ["hour", "user_name"], "duration_ms", upto)
     return rollup.read_store(spark, root).select("segment", "hour", "user_name", "duration_ms")

@@ -69,13 +69,13 @@ def province_counts_by_batch(spark: SparkSession, base: str) -> DataFrame:
 def province_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _work(spark, "province_counts")
     aj.province_counts(_messages(spark, base), read_table(spark, base, "ip_blocks"), out, ck)
-    return aj.read_keyed(spark, out, ["day", "province"], ["hits"])
+    return aj.read_province_counts(spark, out)
 
 
 def province_last_seen_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _work(spark, "province_last_seen")
     aj.province_last_seen(_messages(spark, base), read_table(spark, base, "ip_blocks"), out, ck)
-    return aj.read_keyed(spark, out, ["day", "province"], ["last_seen"])
+    return aj.read_province_last_seen(spark, out)
 
 
 def province_hourly_windows_watermarked(spark: SparkSession, base: str, delay_minutes: int = 10) -> DataFrame:

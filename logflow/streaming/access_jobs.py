@@ -4,8 +4,8 @@ Input is a stream with the message-log shape (``topic``, ``partition_id``,
 ``msg_offset``, ``log_time``, ``msg_key``, ``msg_value``): a Kafka subscription
 renamed by :func:`logflow.sources.messages.kafka_messages`, or an archived log
 streamed from files. A position delivered twice (a replayed archive part) counts
-once, however late the copy or the message itself arrives: the state holds every
-position seen and nothing else. A source that gives each position once, like a
+once, however late the copy or the message itself arrives: the state holds the
+ranges of offsets seen and nothing else. A source that gives each position once, like a
 Kafka subscription with one checkpoint, needs no such state: pass
 ``repeats=False``.
 
@@ -24,10 +24,12 @@ from logflow.operators import usage
 from logflow.operators.enrich import with_province
 from logflow.streaming import sinks
 from logflow.streaming.runner import for_each_batch, run_available
+from logflow.streaming.seen import first_deliveries
+
 
 def distinct_positions(messages: DataFrame, repeats: bool = True) -> DataFrame:
     """Each position once, across batches, without any bound on its age."""
-    return messages.dropDuplicates(POSITION) if repeats else messages
+    return first_deliveries(messages) if repeats else messages
 
 
 def usage_counters(messages: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
@@ -95,16 +97,17 @@ def _valid_with_province(messages: DataFrame, blocks: DataFrame, fields: list[st
 
 
 def province_counts(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
-    """Hits per (day, province) kept current: an update-mode aggregate emits
-    the new total of every changed key and each batch stores them (the read
-    side takes the latest value per key). Late messages always count."""
-    valid = _valid_with_province(messages, blocks, ["ts"], repeats)
-    counts = usage.hits_by_day_province(valid)
+    """Hits per (day, province) kept current. Each batch stores what it adds;
+    :func:`read_province_counts` gives the totals. Late messages always count."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(df, out, batch_id)
+        sinks.write_batch(usage.hits_by_day_province(df), out, batch_id)
+
+    return for_each_batch(_valid_with_province(messages, blocks, ["ts"], repeats), batch, checkpoint, interval=interval)
+
 
-    return for_each_batch(counts, batch, checkpoint, mode="update", interval=interval)
+def read_province_counts(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.counter_totals(sinks.read_batches(spark, out), ["day", "province"], "hits")
 
 
 def province_counts_by_hour(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
@@ -122,18 +125,17 @@ def province_counts_by_hour(messages: DataFrame, blocks: DataFrame, out: str, ch
 
 
 def province_last_seen(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
-    """Latest event time per (day, province), stored as the current value."""
-    valid = _valid_with_province(messages, blocks, ["start_ms", "ts"], repeats)
-    latest = usage.last_seen_by_day_province(valid)
+    """Latest event time per (day, province). Each batch stores its own latest
+    times; :func:`read_province_last_seen` gives the latest of all."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(df, out, batch_id)
+        sinks.write_batch(usage.last_seen_by_day_province(df), out, batch_id)
 
-    return for_each_batch(latest, batch, checkpoint, mode="update", interval=interval)
+    return for_each_batch(_valid_with_province(messages, blocks, ["start_ms", "ts"], repeats), batch, checkpoint, interval=interval)
 
 
-def read_keyed(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    return sinks.keyed_latest(sinks.read_batches(spark, out), keys, values)
+def read_province_last_seen(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_batches(spark, out).groupBy("day", "province").agg(F.max("last_seen").alias("last_seen"))
 
 
 def province_hourly_windows(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", interval: str | None = None):

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.streaming.sinks import counter_totals
+
 MERGED = "merged"
 
 
@@ -43,6 +45,6 @@ def roll_up(spark: SparkSession, root: str, keys: list[str], value: str, upto: s
         return
     folder = uuid.uuid4().hex
     old = read_store(spark, root).where((F.col("segment") == MERGED) | (F.col("segment") < upto))
-    merged = old.groupBy(*keys).agg(F.sum(value).alias(value)).withColumn("segment", F.lit(MERGED))
+    merged = counter_totals(old, keys, value).withColumn("segment", F.lit(MERGED))
     merged.write.parquet(f"{root}/merged/{folder}")
     spark.createDataFrame([(upto, folder)], "upto string, folder string").coalesce(1).write.mode("append").parquet(f"{root}/rolled")

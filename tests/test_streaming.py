@@ -128,7 +128,7 @@ def test_late_messages_always_count(spark, tmp_path):
     counters = {(r.grain, r.user_name): r.duration_ms for r in aj.read_usage_counters(spark, at("usage")[0]).collect()}
     assert counters == {(g, u): 2000 for g in ("hour", "day") for u in ("u0", "u1")}
     aj.province_counts(stream, blocks, *at("counts"))
-    assert [r.hits for r in aj.read_keyed(spark, at("counts")[0], ["day", "province"], ["hits"]).collect()] == [4]
+    assert [r.hits for r in aj.read_province_counts(spark, at("counts")[0]).collect()] == [4]
     aj.land_by_day(stream, *at("landed"))
     assert spark.read.json(at("landed")[0]).count() == 4
     aj.route_lines(stream, "iOS", *at("routes"))
