@@ -228,8 +228,9 @@ def event_time_window_counts(spark: SparkSession, base: str) -> DataFrame:
     return wj.read_latest_batch(spark, out).orderBy("window_start", "window_end", "word")
 
 
-def watermarked_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Batch replay of the watermarked stream, one file per batch in order of
-    modification time, then path (the streaming job is
-    ``word_jobs.watermarked_window_counts``)."""
-    return word_reports.watermarked_window_counts(spark, base)
+def watermarked_window_counts(timed_lines: DataFrame) -> DataFrame:
+    """Stream timed word lines into windows with a lateness bound, and return the finished and the open ones."""
+    spark = timed_lines.sparkSession
+    out, ck = _work(spark, "watermarked_windows")
+    wj.watermarked_window_counts(timed_lines, out, ck)
+    return wj.read_window_counts(spark, out, ck)

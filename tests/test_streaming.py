@@ -69,25 +69,25 @@ def test_watermarked_stream_equals_batch_replay(spark, tmp_path):
     files = [
         ["2026-11-01 12:02:00,cat", "2026-11-01 12:03:00,dog"],
         ["2026-11-01 12:40:00,dog"],  # watermark moves to 12:30
-        # Spark filters late rows with the previous batch's watermark, so one
-        # batch separates the row that moves the watermark from the late rows.
-        ["2026-11-01 12:41:00,ant"],
         ["2026-11-01 12:01:00,owl", "2026-11-01 12:27:00,owl"],  # 12:01 too late, 12:27 late for one window
         ["2026-11-01 13:30:00,cat"],  # closes the earlier windows
+        ["2026-11-01 13:25:00,ant", "2026-11-01 13:12:00,ant"],
     ]
     for i, lines in enumerate(files):
         _drop(str(inbox), f"{i}.csv", lines, now + i)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     wj.watermarked_window_counts(stream_text_files(spark, str(inbox)), out, ck)
-    streamed = {(str(r.window_start), r.word, r["count"]) for r in spark.read.parquet(out).collect()}
     rows = [(f"{i}.csv", i, line) for i, lines in enumerate(files) for line in lines]
     table = spark.createDataFrame(rows, "path string, modified int, line string")
     replay = watermarked_sliding_counts(timed_fields(table, keep=("modified", "path")), ["modified", "path"])
-    # windows still open at the end of the stream are not yet emitted in append mode
-    last_wm = "2026-11-01 13:20:00"
-    expected = {(str(r.window_start), r.word, r["count"]) for r in replay.collect() if str(r.window_end) <= last_wm}
-    assert streamed == expected
-    assert ("2026-11-01 12:20:00", "owl", 1) not in expected and ("2026-11-01 12:25:00", "owl", 1) in expected
+    expected = sorted((str(r.window_start), str(r.window_end), r.word, r["count"]) for r in replay.collect())
+    found = sorted((str(r.window_start), str(r.window_end), r.word, r["count"]) for r in wj.read_window_counts(spark, out, ck).collect())
+    assert found == expected
+    assert ("2026-11-01 12:25:00", "owl") in {(start, word) for start, _, word, _ in found}
+    assert ("2026-11-01 12:20:00", "owl") not in {(start, word) for start, _, word, _ in found}
+    # Windows that end by 13:20, the last watermark, are final and written; the state holds only the others.
+    assert spark.read.parquet(out).where("window_end > '2026-11-01 13:20:00'").isEmpty()
+    assert spark.read.format("statestore").load(ck).count() == len([1 for _, end, _, _ in found if end > "2026-11-01 13:20:00"])
 
 
 def test_batch_text_files_layout(spark, tmp_path):
