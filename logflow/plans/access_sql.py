@@ -252,6 +252,20 @@ SELECT strftime(first_day, '%Y-%m-%d') AS first_day, date_diff('day', first_day,
 FROM days JOIN firsts USING (user_name) GROUP BY 1, 2
 """
 
+USER_STREAKS_SQL = PARSED_POSITIONS_CTE + r""",
+days AS (SELECT DISTINCT user_name, make_timestamp(start_ms * 1000)::DATE AS day FROM valid),
+numbered AS (SELECT *, day - row_number() OVER (PARTITION BY user_name ORDER BY day)::INT AS run FROM days),
+runs AS (SELECT user_name, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS n FROM numbered GROUP BY user_name, run),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY n DESC, first_day) AS by_length,
+         row_number() OVER (PARTITION BY user_name ORDER BY last_day DESC) AS by_time
+  FROM runs
+)
+SELECT a.user_name, a.n AS longest_days, strftime(a.first_day, '%Y-%m-%d') AS longest_start,
+       b.n AS latest_days, strftime(b.last_day, '%Y-%m-%d') AS last_day
+FROM ranked a JOIN ranked b USING (user_name) WHERE a.by_length = 1 AND b.by_time = 1
+"""
+
 USAGE_COUNTER_ROLLUP_SQL = PARSED_POSITIONS_CTE + r"""
 SELECT CASE WHEN log_time < TIMESTAMP '2026-11-20' THEN 'merged' ELSE strftime(log_time, '%Y-%m-%d') END AS segment,
        strftime(ts, '%Y-%m-%d-%H') AS hour, user_name, sum(duration_ms)::BIGINT AS duration_ms

@@ -22,3 +22,9 @@ FROM d ORDER BY salary DESC, id ASC LIMIT 3
 STAFF_SORTED_COUNTS_SQL = STAFF_ROWS_CTE + """
 SELECT name, count(*) AS cnt, max(salary) AS max_salary FROM rows GROUP BY name
 """
+
+STAFF_TOP_BY_CITY_SQL = STAFF_ROWS_CTE + """,
+d AS (SELECT DISTINCT year, id, name, city, salary FROM rows WHERE id IS NOT NULL AND salary IS NOT NULL)
+SELECT year, city, CAST(row_number() OVER (PARTITION BY year, city ORDER BY salary DESC, id, name NULLS FIRST) AS INTEGER) AS rank, id, name, salary
+FROM d QUALIFY rank <= 3
+"""

@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from logflow.functions.access import POSITION
-from logflow.plans import access_reports, word_reports
+from logflow.operators.staff import STAFF_SCHEMA
+from logflow.plans import access_reports
 from logflow.session import new_work_dir
+from logflow.sources.files import stream_csv
 from logflow.sources.tables import read_table, stream_table
 from logflow.streaming import access_jobs as aj
-from logflow.streaming import jdbc, sinks
+from logflow.streaming import jdbc, sinks, staff_jobs
 from logflow.streaming import word_jobs as wj
+from logflow.streaming.runner import run_available
 
 
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -78,6 +82,12 @@ def province_last_seen_stream(spark: SparkSession, base: str) -> DataFrame:
     return aj.read_province_last_seen(spark, out)
 
 
+def user_streaks_stream(spark: SparkSession, base: str) -> DataFrame:
+    out, ck = _work(spark, "user_streaks")
+    aj.user_streaks(_messages(spark, base), out, ck)
+    return aj.read_user_streaks(spark, out)
+
+
 def province_hourly_windows_watermarked(spark: SparkSession, base: str, delay_minutes: int = 10) -> DataFrame:
     """Replay of the watermarked hourly-window stream with one batch per UTC
     hour of arrival (``log_time``), in time order, computed in one pass: each
@@ -130,24 +140,28 @@ def offset_managed_usage_stream(spark: SparkSession, base: str, group: str = "us
 # -- staff CSV ---------------------------------------------------------------
 
 
+def _staff_stream(spark: SparkSession, folder: str) -> DataFrame:
+    schema = StructType(STAFF_SCHEMA.fields + [StructField("year", IntegerType())])
+    return stream_csv(spark, folder, schema)
+
+
 def staff_csv_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder of year-partitioned employee CSV files with the
     declared schema (append mode, no aggregation) and return what the file
     sink holds."""
-    from logflow.operators.staff import STAFF_SCHEMA
-    from logflow.sources.files import stream_csv
-    from logflow.streaming.runner import run_available
-
     out, ck = _work(spark, "staff_csv")
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    schema = StructType(STAFF_SCHEMA.fields + [StructField("year", IntegerType())])
-    rows = stream_csv(spark, folder, schema)
-    writer = rows.writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", ck)
+    writer = _staff_stream(spark, folder).writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", ck)
     run_available(writer)
     return spark.read.parquet(out).select("year", "id", "name", "city", "salary")
 
 
+def staff_top_from_folder(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Stream the same files and return the best-paid employees of every city and year."""
+    out, ck = _work(spark, "staff_top")
+    staff_jobs.top_paid_by_city(_staff_stream(spark, folder), out, ck, n)
+    return staff_jobs.read_top_paid(spark, out)
+
+
 # -- words -------------------------------------------------------------------
 
 

@@ -15,6 +15,10 @@ keeps running and returns its live query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +27,9 @@ from logflow.operators import cells as c
 from logflow.operators import usage
 from logflow.operators.enrich import with_province
 from logflow.streaming import sinks
+from logflow.streaming.keyed_state import fold_by_key, read_folded
 from logflow.streaming.runner import for_each_batch, run_available
-from logflow.streaming.seen import first_deliveries
+from logflow.streaming.seen import first_deliveries, merged_ranges
 
 
 def distinct_positions(messages: DataFrame, repeats: bool = True) -> DataFrame:
@@ -138,6 +143,41 @@ def read_province_last_seen(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_batches(spark, out).groupBy("day", "province").agg(F.max("last_seen").alias("last_seen"))
 
 
+def _once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (rows.drop_duplicates() for rows in batches)
+
+
+def joined_days(known: tuple | None, rows: pd.DataFrame) -> tuple:
+    """Runs of consecutive days, as their first and last days, with the days of ``rows`` added."""
+    first, last = (np.array(x, np.int64) for x in known or ([], []))
+    day = rows["day"].to_numpy(np.int64)
+    return tuple(x.tolist() for x in merged_ranges(np.append(first, day), np.append(last, day)))
+
+
+def user_streaks(messages: DataFrame, out: str, checkpoint: str, interval: str | None = None):
+    """Keep each user's runs of consecutive active days. Late messages may join two runs,
+    and messages that come twice change nothing."""
+    valid = valid_access(messages, fields=["ts", "user_name"], keep=[])
+    days = valid.select("user_name", F.unix_date(F.to_date("ts")).alias("day"))
+    # A busy user sends many messages a day; one row for each part of a task goes on.
+    return fold_by_key(days.mapInPandas(_once, days.schema), ["user_name"], "first array<int>, last array<int>", joined_days, out, checkpoint, interval)
+
+
+def read_user_streaks(spark: SparkSession, out: str) -> DataFrame:
+    """The longest run of active days of every user (the earliest on a tie), and the latest one."""
+    runs = F.transform(F.arrays_zip("first", "last"), lambda r: F.struct((r["first"] - r["last"] - 1).alias("less"), r["first"].alias("start")))
+    folded = read_folded(spark, out, "user_name string").withColumn("longest", F.array_min(runs))
+    day = lambda days: F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
+    end = F.element_at("last", -1)
+    return folded.select(
+        "user_name",
+        (-F.col("longest.less")).alias("longest_days"),
+        day(F.col("longest.start")).alias("longest_start"),
+        (end - F.element_at("first", -1) + 1).alias("latest_days"),
+        day(end).alias("last_day"),
+    )
+
+
 def province_hourly_windows(messages: DataFrame, blocks: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", interval: str | None = None):
     """Hits per hourly event-time window and province with a lateness bound:
     windows are emitted once, when the watermark passes their end, and their

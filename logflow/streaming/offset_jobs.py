@@ -41,11 +41,13 @@ def managed_hourly_usage(messages: DataFrame, stored: DataFrame, group: str, out
 
     Batch numbers start anew with every checkpoint, so each checkpoint writes
     below a ``run`` folder of its own and never replaces what another one stored.
+    The offsets are written last and are the batch's commit record: sums without them
+    do not count, so a batch that breaks off is read again in full.
     """
     spark = messages.sparkSession
     start = current_positions(spark, stored, out)
     fresh = distinct_positions(off.unread(messages.select(*POSITION, "msg_value"), start, group))
-    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    run = "r" + hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
@@ -63,7 +65,10 @@ def managed_hourly_usage(messages: DataFrame, stored: DataFrame, group: str, out
 
 
 def read_hourly_usage(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.counter_totals(sinks.read_batches(spark, f"{out}/counters"), ["hour", "user_name"], "duration_ms")
+    """Sums of all batches whose offsets are stored too."""
+    committed = sinks.read_batches(spark, f"{out}/offsets").select("run", "batch_id").distinct()
+    counted = sinks.read_batches(spark, f"{out}/counters").join(committed, ["run", "batch_id"], "left_semi")
+    return sinks.counter_totals(counted, ["hour", "user_name"], "duration_ms")
 
 
 def kafka_start_offsets(positions: DataFrame, group: str, topics: dict[str, int]) -> str:

@@ -34,6 +34,7 @@ STREAM_CASES = [
     ("usage_store_increment", streams.usage_store_increment, sql.USAGE_STORE_INCREMENT_SQL),
     ("province_counts_by_batch", streams.province_counts_by_batch, sql.PROVINCE_COUNTS_BY_BATCH_SQL),
     ("province_last_seen_stream", streams.province_last_seen_stream, sql.PROVINCE_LAST_SEEN_SQL),
+    ("user_streaks_stream", streams.user_streaks_stream, sql.USER_STREAKS_SQL),
     ("log_landing_by_day", streams.log_landing_by_day, sql.LOG_LANDING_BY_DAY_SQL),
     ("tag_and_route_lines_stream", streams.tag_and_route_lines, sql.TAG_AND_ROUTE_LINES_SQL),
     ("blocklist_stream_filter", streams.blocklist_stream_filter, sql.BLOCKLIST_STREAM_FILTER_SQL),

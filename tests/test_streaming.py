@@ -4,6 +4,7 @@ restarts leave results unchanged."""
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from logflow.operators import words as wd
@@ -196,6 +197,28 @@ def test_resumed_group_counts_each_message_once(spark, tmp_path):
     assert oj.kafka_start_offsets(positions, "g", {"access": 2}) == '{"access": {"0": 5, "1": -2}}'
 
 
+def test_sums_without_stored_offsets_do_not_count(spark, tmp_path, monkeypatch):
+    """The first run breaks off between the two writes; a new checkpoint reads the batch again."""
+    folder, out = str(tmp_path / "log"), str(tmp_path / "out")
+    stored = spark.createDataFrame([("access", "g", 0, 0)], "topic string, groupid string, partitions int, next_offset bigint")
+    stream = _message_stream(spark, folder, LATE[:1])
+    oj.managed_hourly_usage(stream, stored, "g", out, str(tmp_path / "first"))
+    stream = _message_stream(spark, folder, LATE[1:3], start=5)
+
+    def break_off(df, root, batch_id, write=sinks.write_batch):
+        if "/offsets/" in root:
+            raise ConnectionError("broken off before the offsets were stored")
+        write(df, root, batch_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "write_batch", break_off)
+        with pytest.raises(Exception, match="broken off"):
+            oj.managed_hourly_usage(stream, stored, "g", out, str(tmp_path / "second"))
+    assert sum(r.duration_ms for r in oj.read_hourly_usage(spark, out).collect()) == 1000
+    oj.managed_hourly_usage(stream, stored, "g", out, str(tmp_path / "third"))
+    assert sum(r.duration_ms for r in oj.read_hourly_usage(spark, out).collect()) == 3000
+
+
 def test_a_job_keeps_running(spark, tmp_path):
     folder, out = str(tmp_path / "log"), str(tmp_path / "out")
     query = aj.usage_counters(_message_stream(spark, folder, LATE[:1]), out, str(tmp_path / "checkpoint"), interval="1 second")
