@@ -16,10 +16,12 @@ phrase all count; repeated rows are scanned one by one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,17 +190,41 @@ def words_of(text: bytes | None) -> tuple[int, bytes]:
     return len(words), b" ".join([b"", *words, b""])
 
 
+def word_numbers(line: bytes, places: list[int]) -> list[int]:
+    """How many words end before each place of the line."""
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20) if places else []
+    return np.searchsorted(spaces, places).tolist()
+
+
 def base_places(line: bytes) -> list[tuple[int, str]]:
     """First word and label of every place of a base phrase."""
     found = []
     for phrase, label in BASE_PHRASES.items():
-        at = line.find(b" " + phrase + b" ")
+        places, at = [], line.find(b" " + phrase + b" ")
         while at >= 0:
-            found.append((line.count(b" ", 0, at), label))
+            places.append(at)
             at = line.find(b" " + phrase + b" ", at + 1)
+        found += [(number, label) for number in word_numbers(line, places)]
     return found
 
 
+class Spans:
+    """Accepted spans, without those that lie inside others: sorted by start, they are sorted by end too."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Whether the span lies in none of those before it, and so was added."""
+        at = bisect_right(self.starts, start)
+        if at and self.ends[at - 1] >= end:
+            return False
+        first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[first:last], self.ends[first:last] = [start], [end]
+        return True
+
+
 def detections(line: bytes) -> list[Detection]:
     """Accepted detections. Within a priority, longer ones are accepted first."""
     present = {keyword: keyword in line for keyword in {rule.keyword for rule in rules()}}
@@ -208,14 +234,11 @@ def detections(line: bytes) -> list[Detection]:
         if present[rule.keyword]
         for m in rule.pattern.finditer(line)
     ]
-    accepted: list[tuple[int, int]] = []
-    out = []
-    for priority, _, start, end, label in sorted(found):
-        if not any(a <= start and end <= b for a, b in accepted):
-            accepted.append((start, end))
-            first = line.count(b" ", 0, start) - 1
-            out.append(Detection(label, first, first + line.count(b" ", start, end), CERTAINTY[priority]))
-    return out
+    spans = Spans()
+    accepted = [row for row in sorted(found) if spans.add(row[2], row[3])]
+    first = word_numbers(line, [start for _, _, start, _, _ in accepted])
+    last = word_numbers(line, [end for _, _, _, end, _ in accepted])
+    return [Detection(row[4], a - 1, b - 1, CERTAINTY[row[0]]) for row, a, b in zip(accepted, first, last)]
 
 
 SCAN = (

@@ -40,7 +40,11 @@ class PageTree(HTMLParser):
         self.hidden: list[str] = []
         self.pieces: list[str] = []
         self.link_depth = self.linked = 0
-        self.feed(html)
+        ended = {tag.lower() for tag in re.findall(r"</([a-zA-Z]+)", html)}
+        self.hiding = (HIDDEN_TAGS & ended) | {"head"}  # one that nothing ends would hide all the rest
+        # After the last ">" no tag is complete: what follows the first one begun there is not shown.
+        whole = html.rfind(">") + 1
+        self.feed(html[:whole] + re.split(r"<(?=[a-zA-Z/!?])", html[whole:], maxsplit=1)[0])
         self.close()
         self.end_text()
 
@@ -67,8 +71,8 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden == ["head"] and tag not in HEAD_TAGS:
             self.hidden.clear()
-        if self.hidden or tag in HIDDEN_TAGS:
-            if tag not in VOID_TAGS and (tag in HIDDEN_TAGS or tag == self.hidden[0]):
+        if self.hidden or tag in self.hiding:
+            if tag not in VOID_TAGS and (tag in self.hiding or tag == self.hidden[0]):
                 self.hidden.append(tag)
             if tag == "body":  # a head that was never closed
                 self.hidden.clear()

@@ -62,3 +62,19 @@ def test_base_phrases_match_a_word_search(spark):
             assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == base(texts[r.doc_id])
             assert set(r.base_labels.split(",")) <= set(r.labels.split(",")) | {""} and 0 <= r.score <= 1
     assert ls.scan_documents(docs.limit(0)).count() == 0
+
+
+def test_long_text_of_phrases():
+    """Five megabytes of one phrase, and the spans of many detections against all pairs."""
+    n_words, line = ls.words_of(b"cc by " * 800_000)
+    assert n_words == 1_600_000
+    assert [at for at, _ in ls.base_places(line)] == list(range(0, 1_600_000, 2))
+    found = ls.detections(line)
+    assert len(found) == 800_000 and (found[-1].first_word, found[-1].last_word) == (1_599_998, 1_599_999)
+    rng, spans, accepted = random.Random(3), ls.Spans(), []
+    for _ in range(2_000):
+        start = rng.randrange(300)
+        end = start + rng.randrange(1, 30)
+        fits = not any(a <= start and end <= b for a, b in accepted)
+        assert spans.add(start, end) == fits
+        accepted += [(start, end)] * fits

@@ -62,3 +62,15 @@ def test_pages_table(spark):
     found = mt.extracted_pages(pages).collect()
     assert sorted(len(r.text) for r in found)[:2] == [0, 0] and len({r.text for r in found}) == 2 and len(found) == 4
     assert mt.extracted_pages(pages.limit(0)).count() == 0
+
+
+def test_unfinished_tags_take_no_time():
+    for broken in ("<a " * 300_000, "<div " * 200_000, "&lt;" * 250_000):
+        texts = [node.text for node in PageTree(f"<article><p>{PROSE}</p>{broken}").nodes if node.text]
+        assert texts[0] == PROSE
+
+
+def test_an_open_button_hides_nothing_else():
+    page = f"<article><p>One</p><button>Press<p>{PROSE}</p></article><p>Two"
+    assert PROSE in "".join(node.text or "" for node in PageTree(page).nodes)
+    assert "Press" not in "".join(node.text or "" for node in PageTree(page.replace("Press", "Press</button>")).nodes)
