@@ -69,15 +69,13 @@ def learnt_text(formatted: str, mask: list[int]) -> str:
 
 def final_messages(events: DataFrame) -> DataFrame:
     """``conv_id, message, role, text``: what each message of a log says in the end."""
-    whole_text = F.col("kind").isin("edit", "regenerate")
+    event = F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text"))
     folded = events.groupBy("conv_id", "message").agg(
-        F.sort_array(F.collect_set(F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text")))).alias("log"),
-        F.max(F.when(whole_text, F.col("seq"))).alias("reset"),
+        F.sort_array(F.collect_set(event)).alias("log"),
+        F.max(F.when(F.col("kind").isin("edit", "regenerate"), event)).alias("reset"),
         F.max(F.when(F.col("kind") == "start", F.col("role"))).alias("role"),
     )
-    lasting = F.filter(
-        "log", lambda e: (F.col("reset").isNull() | (e["seq"] >= F.col("reset"))) & e["kind"].isin("delta", "edit")
-    )
+    lasting = F.filter("log", lambda e: (F.col("reset").isNull() | (e >= F.col("reset"))) & e["kind"].isin("delta", "edit"))
     text = F.array_join(F.transform(lasting, lambda e: e["text"]), "")
     return folded.select("conv_id", "message", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
 

@@ -47,3 +47,14 @@ def test_events_delivered_twice_count_once(spark):
     events = spark.createDataFrame([(*e, "other") for e in log + log[1:]], SCHEMA)
     [r] = ce.formatted_conversations(events).collect()
     assert ce.read_turns(r.formatted) == [("assistant", "haha")] and ce.learnt_text(r.formatted, r["mask"]) == "haha"
+
+
+def test_events_with_one_sequence_number(spark):
+    """They follow the order of kind and text: delta, edit, regenerate."""
+    log = [
+        (1, 1, 1, "delta", None, "old"), (1, 1, 1, "edit", None, "new"), (1, 2, 1, "delta", None, "!"),
+        (2, 1, 1, "edit", None, "B"), (2, 1, 1, "edit", None, "A"),
+        (3, 1, 1, "regenerate", None, None), (3, 1, 1, "edit", None, "gone"), (3, 1, 1, "delta", None, "gone"),
+    ]
+    found = ce.final_messages(spark.createDataFrame([(*e, "other") for e in log], SCHEMA)).collect()
+    assert {r.conv_id: r.text for r in found} == {1: "new!", 2: "B", 3: ""}
