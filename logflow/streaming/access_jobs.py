@@ -34,7 +34,10 @@ from logflow.streaming.seen import first_deliveries, merged_ranges
 
 def distinct_positions(messages: DataFrame, repeats: bool = True) -> DataFrame:
     """Each position once, across batches, without any bound on its age."""
-    return first_deliveries(messages) if repeats else messages
+    if not repeats:
+        return messages
+    # Whole message bodies are costly to pass through Python; such jobs keep each position in Spark's own state.
+    return messages.dropDuplicates(POSITION) if "msg_value" in messages.columns else first_deliveries(messages)
 
 
 def usage_counters(messages: DataFrame, out: str, checkpoint: str, repeats: bool = True, interval: str | None = None):
