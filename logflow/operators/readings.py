@@ -8,13 +8,11 @@ weight vector) come back to the driver.
 
 from __future__ import annotations
 
-import math
-import time
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions.vectors import all_present, decimal_field, parse_numbers, squared_distance
+from logflow.operators.clusters import fit_all
 
 N_FEATURES = 11
 
@@ -60,78 +58,22 @@ def nearest(points: Column, centres: list[list[float]]) -> tuple[Column, Column]
     return (F.array_position(dists, best) - 1).cast("int"), best
 
 
-# Averages may differ by this much with the order in which Spark adds them up.
-ROUNDING = 1e-9
-
-
 def assign(points: DataFrame, centres: list[list[float]], col: str = "features") -> DataFrame:
     idx, dist = nearest(F.col(col), centres)
     return points.withColumn("cluster", idx).withColumn("distance", dist)
 
 
-def _means(assigned: DataFrame, k: int, col: str = "features") -> dict[int, tuple[list[float], int]]:
-    dims = [F.avg(F.get(F.col(col), j)).alias(f"m{j}") for j in range(N_FEATURES)]
-    rows = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), *dims).collect()
-    return {r["cluster"]: ([r[f"m{j}"] for j in range(N_FEATURES)], r["size"]) for r in rows}
-
-
-def _initial_centres(points: DataFrame, k: int, max_iter: int, seed: int, col: str) -> list[list[float]]:
-    if k == 1:
-        # One cluster: the overall mean is the only fixed point.
-        return [_means(points.withColumn("cluster", F.lit(0)), 1, col)[0][0]]
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    vecs = points.select(array_to_vector(col).alias("v"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="v").fit(vecs)
-    return [list(map(float, c)) for c in model.clusterCenters()]
-
-
 def kmeans(points: DataFrame, k: int = 2, max_iter: int = 20, seed: int = 0, col: str = "features") -> tuple[list[list[float]], list[int], float]:
-    """k-means as a fixed point: Spark ML's k-means|| fit, then Lloyd steps
-    until no centre moves by more than rounding. A cluster that runs empty takes
-    the point farthest from its centre, so there are k clusters unless there are
-    fewer distinct points. Returns (centres, sizes, cost)."""
-    points = points.select(col).persist()
-    try:
-        centres = _initial_centres(points, k, max_iter, seed, col)
-        distinct = points.distinct().limit(k).count()
-        while True:
-            assigned = assign(points, centres, col)
-            means = _means(assigned, k, col)
-            new = [means[i][0] for i in sorted(means)]
-            settled = len(new) == len(centres) and all(
-                math.isclose(a, b, rel_tol=ROUNDING, abs_tol=ROUNDING) for c, m in zip(centres, new) for a, b in zip(c, m)
-            )
-            if len(new) < distinct:
-                farthest = assigned.orderBy(F.desc("distance"), col).first()
-                new.append(list(farthest[col]))
-            elif settled:
-                break
-            centres = new
-        sizes = [means[i][1] for i in sorted(means)]
-        cost = assigned.agg(F.sum("distance")).first()[0] or 0.0
-        return centres, sizes, float(cost)
-    finally:
-        points.unpersist()
+    """(centres, sizes, cost) of a k-means fit that further steps would not change; no
+    cluster is empty. Nothing if there are fewer than k distinct points."""
+    fit = fit_all(points, [k], max_iter, seed, col).get(k)
+    return (fit.centres.tolist(), fit.sizes.tolist(), fit.cost) if fit else ([], [], 0.0)
 
 
 def kmeans_sweep(points: DataFrame, ks=range(1, 11), max_iter: int = 1000, seed: int = 0, col: str = "features") -> list[tuple[int, float, int]]:
-    """(k, cost, elapsed ms) per k on one cached point set; a k above the
+    """(k, cost, elapsed ms) per k, all fitted in the same scans; a k above the
     number of distinct points is skipped."""
-    points = points.select(col).persist()
-    try:
-        distinct = points.distinct().limit(max(ks, default=0)).count()
-        out = []
-        for k in ks:
-            if k > distinct:
-                continue
-            t0 = time.perf_counter()
-            centres, sizes, cost = kmeans(points, k=k, max_iter=max_iter, seed=seed, col=col)
-            out.append((k, cost, int((time.perf_counter() - t0) * 1000)))
-        return out
-    finally:
-        points.unpersist()
+    return [(k, fit.cost, fit.elapsed_ms) for k, fit in fit_all(points, list(ks), max_iter, seed, col).items()]
 
 
 def split_side(key_cols: list[str], seed: int, weights: tuple[float, float] = (0.7, 0.3)) -> Column:

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from logflow.operators import readings as rd
+from logflow.operators.clusters import SUMMARY, fit_all, summary
 from logflow.operators.sketches import frequent_items
 from logflow.operators.usage import distinct_users_approx
 
@@ -45,6 +47,40 @@ def test_sweep_skips_k_above_distinct_points(spark):
     assert [k for k, _, _ in rd.kmeans_sweep(pts, ks=[1, 2, 3])] == [1, 2]
 
 
+def test_sweep_fits_all_k_in_the_same_scans(spark):
+    """Every fit is a fixed point, and more fits start no more jobs than the slowest one alone."""
+    pts = _points(spark, n=200).repartition(5)
+    context = spark.sparkContext
+
+    def jobs(ks):
+        context.setJobGroup(f"fit {ks}", "")
+        fits = fit_all(pts, ks, max_iter=50, seed=2)
+        return fits, len(context.statusTracker().getJobIdsForGroup(f"fit {ks}"))
+
+    fits, together = jobs(list(range(1, 8)))
+    alone = [jobs([k])[1] for k in fits]
+    context.setJobGroup("other", "")
+    assert together <= max(alone) + 1 < sum(alone)
+    data = np.array([r.features for r in pts.collect()])
+    for k, fit in fits.items():
+        distances = ((data[:, None] - fit.centres) ** 2).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        assert np.bincount(nearest, minlength=k).tolist() == fit.sizes.tolist() and fit.sizes.min() > 0
+        assert np.isclose(distances.min(axis=1).sum(), fit.cost)
+        assert all(np.allclose(data[nearest == i].mean(axis=0), fit.centres[i]) for i in range(k))
+
+
+def test_summary_counts_repeated_points_exactly(spark):
+    pts = spark.range(30000).select(F.array(*[(F.col("id") % 3000 + j).cast("double") for j in range(2)]).alias("p"))
+    one, many = (summary(pts.repartition(n), "p") for n in (1, 7))
+    assert len(one[0]) == SUMMARY and set(one[1]) == {10.0}
+    assert np.array_equal(one[0], many[0]) and np.array_equal(one[1], many[1])
+
+
+def test_clusters_of_no_points(spark):
+    assert fit_all(spark.createDataFrame([], "features array<double>"), [1, 2]) == {}
+
+
 def test_split_depends_only_on_key(spark):
     df = spark.range(20000).select(F.lit("p").alias("path"), F.col("id").cast("int").alias("line_no"))
     a = df.select("path", "line_no", rd.split_side(["path", "line_no"], 100).alias("s"))
