@@ -1,82 +1,95 @@
-"""Scoring with a saved neural-network bundle loaded once per worker.
-
-A bundle is a ``.npz`` file with the feature scaling (``mean``, ``std``) and
-the layers of a feed-forward network (``w0, b0, w1, b1, ...``; sigmoid hidden
-layers, softmax output). Any trainer can write one; :func:`export_mlp`
-writes the weights of a ``pyspark.ml`` multilayer perceptron. Scoring runs in
-``predict_batch_udf``: Arrow batches of feature rows go through NumPy, and
-the bundle is read once per Python worker, not per row.
+"""Scoring with a saved neural network, on workers of any machine.
+
+A bundle is a small Parquet table in the cluster's shared storage with one row for each
+unit of a feed-forward network: its ``weights`` by input, its ``bias`` and the
+``activation`` of its layer. Spark reads it and broadcasts the network, so workers
+open no files. Rows then go through NumPy in Arrow batches.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-
-def export_mlp(model, mean: list[float], std: list[float], path: str) -> str:
-    """Write a fitted ``MultilayerPerceptronClassificationModel`` as a bundle.
-
-    Spark stores each layer as a column-major (out x in) weight matrix
-    followed by ``out`` biases."""
-    flat = model.weights.toArray()
-    layers = list(model.getLayers())
-    arrays = {"mean": np.asarray(mean, dtype=np.float64), "std": np.asarray(std, dtype=np.float64)}
-    pos = 0
-    for i, (n_in, n_out) in enumerate(zip(layers[:-1], layers[1:])):
-        w = flat[pos : pos + n_in * n_out].reshape((n_out, n_in), order="F")
-        pos += n_in * n_out
-        b = flat[pos : pos + n_out]
-        pos += n_out
-        arrays[f"w{i}"] = w
-        arrays[f"b{i}"] = b
-    local = path.removeprefix("file:")
-    with open(local, "wb") as fh:
-        np.savez(fh, **arrays)
+ACTIVATIONS = {
+    "none": lambda z: z,
+    "positive part": lambda z: np.maximum(z, 0.0),
+    "sigmoid": lambda z: 1.0 / (1.0 + np.exp(-np.clip(z, -500.0, 500.0))),
+}
+SCHEMA = "layer int, unit int, weights array<double>, bias double, activation string"
+
+# Weights (units x inputs), biases, and what is applied to the sums.
+Layer = tuple[np.ndarray, np.ndarray, str]
+
+
+def save_bundle(spark: SparkSession, layers: list[Layer], path: str) -> str:
+    """Write a network to a new folder."""
+    rows = [
+        (i, unit, [float(w) for w in weights[unit]], float(bias[unit]), activation)
+        for i, (weights, bias, activation) in enumerate(layers)
+        for unit in range(len(bias))
+    ]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(path)
     return path
 
 
-def _forward(bundle, x: np.ndarray) -> np.ndarray:
-    h = (x - bundle["mean"]) / bundle["std"]
-    n_layers = sum(1 for k in bundle if k.startswith("w"))
-    for i in range(n_layers):
-        z = h @ bundle[f"w{i}"].T + bundle[f"b{i}"]
-        if i < n_layers - 1:
-            h = 1.0 / (1.0 + np.exp(-np.clip(z, -500.0, 500.0)))
-        else:
-            z = z - z.max(axis=1, keepdims=True)
-            e = np.exp(z)
-            h = e / e.sum(axis=1, keepdims=True)
-    return h
+def load_bundle(spark: SparkSession, path: str) -> list[Layer]:
+    layers = {}
+    for row in spark.read.schema(SCHEMA).parquet(path).orderBy("layer", "unit").collect():
+        layers.setdefault(row["layer"], []).append(row)
+    return [(np.array([u["weights"] for u in units]), np.array([u["bias"] for u in units]), units[0]["activation"]) for units in layers.values()]
 
 
-def bundle_classifier(path: str, n_features: int, batch_size: int = 4096):
-    """A column function: features array -> predicted class (first maximum)."""
-    from pyspark.ml.functions import predict_batch_udf
+def perceptron_layers(model, mean: list[float], std: list[float]) -> list[Layer]:
+    """The layers of a fitted ``MultilayerPerceptronClassificationModel``, with the scaling of
+    its features made part of the first.
 
-    def make_predict_fn():
-        with open(path.removeprefix("file:"), "rb") as fh:
-            loaded = np.load(fh)
-            bundle = {k: loaded[k] for k in loaded.files}
-
-        def predict(x: np.ndarray) -> np.ndarray:
-            return np.argmax(_forward(bundle, x.astype(np.float64)), axis=1).astype(np.int32)
-
-        return predict
+    Spark stores each layer as a column-major (out x in) weight matrix
+    followed by ``out`` biases. The last layer's softmax does not change which class is first."""
+    flat, sizes, layers, at = model.weights.toArray(), list(model.getLayers()), [], 0
+    for inputs, units in zip(sizes[:-1], sizes[1:]):
+        weights = flat[at : at + inputs * units].reshape((units, inputs), order="F")
+        at += inputs * units
+        layers.append((weights, flat[at : at + units], "sigmoid"))
+        at += units
+    weights, bias, _ = layers[0]
+    scaled = weights / np.asarray(std, float)
+    layers[0] = scaled, bias - scaled @ np.asarray(mean, float), "sigmoid"
+    layers[-1] = *layers[-1][:2], "none"
+    return layers
+
+
+def network_outputs(layers: list[Layer], values: np.ndarray) -> np.ndarray:
+    for weights, bias, activation in layers:
+        # Inputs are added in order, so that units with equal weights have equal sums.
+        sums = np.zeros((len(values), len(bias)))
+        for j in range(weights.shape[1]):
+            sums += values[:, j, None] * weights[:, j]
+        values = ACTIVATIONS[activation](sums + bias)
+    return values
+
+
+def score_with_bundle(features: DataFrame, path: str, col: str = "features", batch_size: int = 4096) -> DataFrame:
+    """Add ``cls``, the unit of the last layer with the greatest value (the first on a tie)."""
+    from pyspark.ml.functions import predict_batch_udf
 
-    return predict_batch_udf(make_predict_fn, return_type=IntegerType(), batch_size=batch_size, input_tensor_shapes=[[n_features]])
+    layers = load_bundle(features.sparkSession, path)
+    sent = features.sparkSession.sparkContext.broadcast(layers)
 
+    def make_predict_fn():
+        network = sent.value
+        return lambda rows: np.argmax(network_outputs(network, rows.astype(np.float64)), axis=1).astype(np.int32)
 
-def score_with_bundle(features: DataFrame, path: str, n_features: int, col: str = "features") -> DataFrame:
-    classify = bundle_classifier(path, n_features)
+    width = layers[0][0].shape[1]
+    classify = predict_batch_udf(make_predict_fn, return_type=IntegerType(), batch_size=batch_size, input_tensor_shapes=[[width]])
     return features.withColumn("cls", classify(F.col(col)))
 
 
 def fit_mlp_bundle(features: DataFrame, classes: DataFrame, path: str, hidden: int = 16, seed: int = 0, max_iter: int = 200) -> str:
     """Train a multilayer perceptron on standardised features (joined to true
-    classes by ``sample_id``) and save it as a bundle."""
+    classes by ``sample_id``) and save it as a bundle that takes raw features."""
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.functions import array_to_vector
 
@@ -93,6 +106,4 @@ def fit_mlp_bundle(features: DataFrame, classes: DataFrame, path: str, hidden: i
     scaled = F.transform("features", lambda x, j: (x - F.get(F.array(*[F.lit(m) for m in mean]), j)) / F.get(F.array(*[F.lit(s) for s in std]), j))
     train = data.select(array_to_vector(scaled).alias("v"), F.col("cls").cast("double").alias("label"))
     mlp = MultilayerPerceptronClassifier(featuresCol="v", labelCol="label", layers=[n, hidden, n_classes], seed=seed, maxIter=max_iter)
-    model = mlp.fit(train)
-    # The bundle applies the same scaling itself, so it scores raw features.
-    return export_mlp(model, mean, std, path)
+    return save_bundle(features.sparkSession, perceptron_layers(mlp.fit(train), mean, std), path)

@@ -3,12 +3,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from logflow.functions.vectors import first_argmax
 from logflow.operators import readings as rd
+from logflow.operators.bundles import fit_mlp_bundle, save_bundle, score_with_bundle
 from logflow.session import new_work_dir
 from logflow.sources.tables import read_table
 
@@ -136,14 +138,12 @@ def fault_class_report(spark: SparkSession, base: str) -> DataFrame:
 
 def saved_model_inference_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Class per sample by the stored neural model, whose hidden units pass on
-    what is positive of their sum."""
-    values, layers = F.col("features"), stored_layers(spark, base, "fault-net")
-    rows = scoring_features(spark, base)
-    for i, (weights, bias) in enumerate(layers):
-        sums = rd.linear_scores(values, weights, bias)
-        hidden = i < len(layers) - 1
-        rows = rows.withColumn("features", F.transform(sums, lambda x: F.greatest(x, F.lit(0.0))) if hidden else sums)
-    return _written(rows.select("sample_id", first_argmax(F.col("features")).alias("cls")), "neural_predictions")
+    what is positive of their sum. The model is saved as a bundle and scored from there."""
+    *hidden, last = stored_layers(spark, base, "fault-net")
+    layers = [(np.array(weights), np.array(bias), "positive part") for weights, bias in hidden]
+    layers.append((np.array(last[0]), np.array(last[1]), "none"))
+    bundle = save_bundle(spark, layers, f"{new_work_dir(spark, 'fault_net')}/bundle")
+    return _written(score_with_bundle(scoring_features(spark, base), bundle).select("sample_id", "cls"), "neural_predictions")
 
 
 def decode_label_classes(spark: SparkSession, base: str) -> DataFrame:
@@ -162,13 +162,8 @@ def saved_model_inference(spark: SparkSession, base: str, bundle_path: str | Non
     worker. Without ``bundle_path`` a bundle is first trained (a multilayer
     perceptron on the readings that have a true class) and saved to the
     shared work folder; predictions are written and read back."""
-    from logflow.operators.bundles import fit_mlp_bundle, score_with_bundle
-
     feats = scoring_features(spark, base)
     if bundle_path is None:
-        bundle_path = new_work_dir(spark, "mlp_bundle") + "/model.npz"
+        bundle_path = f"{new_work_dir(spark, 'mlp_bundle')}/bundle"
         fit_mlp_bundle(feats, label_classes(spark, base), bundle_path)
-    preds = score_with_bundle(feats, bundle_path, rd.N_FEATURES).select("sample_id", "cls")
-    out = new_work_dir(spark, "bundle_predictions")
-    preds.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _written(score_with_bundle(feats, bundle_path).select("sample_id", "cls"), "bundle_predictions")

@@ -138,7 +138,7 @@ def test_bundle_scoring_matches_spark_mlp(spark, tmp_path):
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.functions import array_to_vector
 
-    from logflow.operators.bundles import export_mlp, score_with_bundle
+    from logflow.operators.bundles import perceptron_layers, save_bundle, score_with_bundle
 
     rnd = random.Random(5)
     rows = []
@@ -148,9 +148,35 @@ def test_bundle_scoring_matches_spark_mlp(spark, tmp_path):
     df = spark.createDataFrame(rows, "sample_id bigint, features array<double>, cls int")
     train = df.select(array_to_vector("features").alias("v"), F.col("cls").cast("double").alias("label"))
     model = MultilayerPerceptronClassifier(featuresCol="v", layers=[4, 5, 3], seed=1, maxIter=100).fit(train)
-    path = str(tmp_path / "b.npz")
-    export_mlp(model, [0.0] * 4, [1.0] * 4, path)
-    ours = {r.sample_id: r.cls for r in score_with_bundle(df, path, 4).collect()}
+    path = save_bundle(spark, perceptron_layers(model, [0.0] * 4, [1.0] * 4), str(tmp_path / "bundle"))
+    ours = {r.sample_id: r.cls for r in score_with_bundle(df, path).collect()}
     theirs = model.transform(df.select("sample_id", array_to_vector("features").alias("v")))
     expected = {r.sample_id: int(r.prediction) for r in theirs.collect()}
     assert ours == expected
+
+
+def test_bundle_by_hand(spark, tmp_path):
+    """Two inputs; the hidden units are the positive parts of x - y and y - x."""
+    from logflow.operators.bundles import load_bundle, save_bundle, score_with_bundle
+
+    layers = [
+        (np.array([[1.0, -1.0], [-1.0, 1.0]]), np.zeros(2), "positive part"),
+        (np.array([[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]), np.array([0.0, 0.0, 0.5]), "none"),
+    ]
+    path = save_bundle(spark, layers, str(tmp_path / "bundle"))
+    assert [activation for _, _, activation in load_bundle(spark, path)] == ["positive part", "none"]
+    rows = spark.createDataFrame([(1, [3.0, 1.0]), (2, [1.0, 3.0]), (3, [1.0, 1.0]), (4, [1.5, 1.0])], "id int, features array<double>")
+    # The last row ties units 0 and 2: the first one counts.
+    assert {r.id: r.cls for r in score_with_bundle(rows, path).collect()} == {1: 0, 2: 1, 3: 2, 4: 0}
+
+
+def test_bundle_takes_the_scaling_of_features(spark):
+    from types import SimpleNamespace
+
+    from logflow.operators.bundles import network_outputs, perceptron_layers
+
+    flat = np.arange(1.0, 9.0) / 10
+    model = SimpleNamespace(weights=SimpleNamespace(toArray=lambda: flat[:6]), getLayers=lambda: [2, 2])
+    rows = np.array([[3.0, 5.0], [-1.0, 2.0]])
+    plain, scaled = (perceptron_layers(model, mean, std) for mean, std in (([0, 0], [1, 1]), ([1, 2], [2, 4])))
+    assert np.allclose(network_outputs(scaled, rows), network_outputs(plain, (rows - [1, 2]) / [2, 4]))
