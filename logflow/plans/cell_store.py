@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logflow.operators import cells as c
 from logflow.session import new_work_dir
+from logflow.sources import bucketed
 from logflow.sources.tables import read_table
 
 
@@ -19,11 +20,12 @@ def _edits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cell_store_apply_edits(spark: SparkSession, base: str) -> DataFrame:
-    """Apply the change log and write the result as a new version of the table;
-    the stored version stays as it is."""
-    version = f"{new_work_dir(spark, 'cell_store')}/usage_cells.parquet"
-    c.apply_edits(_cells(spark, base), _edits(spark, base)).write.parquet(version)
-    return spark.read.parquet(version)
+    """Load the dump into a table in buckets by row, and apply the change log to the
+    buckets that it touches."""
+    table = f"{new_work_dir(spark, 'cell_store')}/usage_cells"
+    bucketed.create(_cells(spark, base).select(*c.CELL_COLUMNS), table, c.ROW)
+    bucketed.change(table, _edits(spark, base), c.ROW, c.apply_edits)
+    return bucketed.read(spark, table)
 
 
 def cell_upsert(spark: SparkSession, base: str) -> DataFrame:
