@@ -23,6 +23,7 @@ from logflow.streaming import access_jobs as aj
 from logflow.streaming import jdbc, sinks, staff_jobs
 from logflow.streaming import word_jobs as wj
 from logflow.streaming.runner import run_available
+from logflow.streaming.running import read_running_totals
 
 
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -67,7 +68,7 @@ def usage_store_increment(spark: SparkSession, base: str) -> DataFrame:
 def province_counts_by_batch(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _work(spark, "province_counts_by_hour")
     aj.province_counts_by_hour(_messages(spark, base), read_table(spark, base, "ip_blocks"), out, ck)
-    return sinks.read_running_totals(spark, out, ["batch_hour", "day", "province"], ["hits"])
+    return read_running_totals(spark, out, ["batch_hour", "day", "province"], ["hits"])
 
 
 def province_counts_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -174,7 +175,7 @@ def word_count_per_batch(spark: SparkSession, base: str) -> DataFrame:
 def word_count_sql_by_batch(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _work(spark, "word_count_sql")
     wj.sql_counts_by_file(_lines(spark, base), out, ck)
-    return sinks.read_running_totals(spark, out, ["path", "word"], ["num", "cnt"])
+    return read_running_totals(spark, out, ["path", "word"], ["num", "cnt"])
 
 
 def word_count_batch_files(spark: SparkSession, base: str) -> DataFrame:

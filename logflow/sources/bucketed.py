@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 16
 _BUCKET = "_bucket"
+RECORD = "bucket int, folder string"
 
 
 def _names(spark: SparkSession, pattern: str) -> list[str]:
@@ -34,7 +35,7 @@ def newest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def _folders(spark: SparkSession, root: str) -> dict[int, str]:
-    record = spark.read.parquet(f"{root}/versions/{newest_version(spark, root)}")
+    record = spark.read.schema(RECORD).parquet(f"{root}/versions/{newest_version(spark, root)}")
     return {row["bucket"]: row["folder"] for row in record.collect()}
 
 
@@ -52,7 +53,7 @@ def _write(rows: DataFrame, root: str, keys: list[str], buckets: int) -> dict[in
 
 
 def _record(spark: SparkSession, root: str, version: int, folders: dict[int, str]) -> None:
-    rows = spark.createDataFrame(sorted(folders.items()), "bucket int, folder string")
+    rows = spark.createDataFrame(sorted(folders.items()), RECORD)
     rows.coalesce(1).write.mode("overwrite").parquet(f"{root}/versions/{version}")
 
 
@@ -70,18 +71,16 @@ def read(spark: SparkSession, root: str, only: list[int] | None = None) -> DataF
     return spark.read.schema(columns.schema).parquet(*paths) if paths else columns
 
 
-def change(root: str, changes: DataFrame, keys: list[str], rule: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None, buckets: int = BUCKETS) -> None:
-    """Replace the rows of every bucket that ``changes`` has keys of by ``rule(rows, changes)``.
+def change(root: str, changes: DataFrame, keys: list[str], rule: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None, buckets: int = BUCKETS) -> list[int]:
+    """Replace the rows of every bucket that ``changes`` has keys of by ``rule(rows, changes)``, and return these buckets.
 
     ``keys`` and ``buckets`` are those of :func:`create`. A change with a ``version`` counts once:
-    nothing happens if the table is there already."""
+    nothing is written if the table is there already."""
     spark = changes.sparkSession
     newest = newest_version(spark, root)
     version = newest + 1 if version is None else version
-    if version <= newest:
-        return
     touched = [row[0] for row in changes.select(_bucket(keys, buckets)).distinct().collect()]
-    if not touched:
-        return
-    kept = {bucket: folder for bucket, folder in _folders(spark, root).items() if bucket not in touched}
-    _record(spark, root, version, kept | _write(rule(read(spark, root, touched), changes), root, keys, buckets))
+    if touched and version > newest:
+        kept = {bucket: folder for bucket, folder in _folders(spark, root).items() if bucket not in touched}
+        _record(spark, root, version, kept | _write(rule(read(spark, root, touched), changes), root, keys, buckets))
+    return touched

@@ -29,6 +29,7 @@ from logflow.operators.enrich import with_province
 from logflow.streaming import sinks
 from logflow.streaming.keyed_state import fold_by_key, read_folded
 from logflow.streaming.runner import for_each_batch, run_available
+from logflow.streaming.running import write_running_totals
 from logflow.streaming.seen import first_deliveries, merged_ranges
 
 
@@ -127,7 +128,7 @@ def province_counts_by_hour(messages: DataFrame, blocks: DataFrame, out: str, ch
     def batch(df: DataFrame, batch_id: int) -> None:
         hour, day = usage.hour_label(F.col("log_time")), usage.day_label(F.col("ts"))
         counts = df.groupBy(hour.alias("batch_hour"), day.alias("day"), "province").agg(F.count(F.lit(1)).alias("new_hits"))
-        sinks.write_running_totals(counts, out, batch_id, ["batch_hour"], ["day", "province"], "new_hits", "hits")
+        write_running_totals(counts, out, batch_id, ["batch_hour"], ["day", "province"], "new_hits", "hits")
 
     return for_each_batch(valid, batch, checkpoint, interval=interval)
 

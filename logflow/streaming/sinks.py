@@ -45,33 +45,6 @@ def keyed_latest(batches: DataFrame, keys: list[str], values: list[str]) -> Data
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def write_running_totals(counts: DataFrame, root: str, batch_id: int, order: list[str], keys: list[str], value: str, total: str) -> None:
-    """Store a batch's ``value`` per ``order`` and ``keys``, and emit each running ``total`` that it changed.
-
-    Totals of the same keys run along ``order``, whatever part of it one batch
-    holds. What arrives late changes the totals after it too; they are emitted again."""
-    write_batch(counts, f"{root}/counts", batch_id)
-    stored = read_batches(counts.sparkSession, f"{root}/counts").where(F.col("batch_id") <= batch_id)
-    by, along = ", ".join(keys), ", ".join(order)
-    changed = counts.sparkSession.sql(
-        f"""
-        WITH changed AS (SELECT {by}, min(struct({along})) AS since FROM {{stored}} WHERE batch_id = {batch_id} GROUP BY {by}),
-        counts AS (SELECT {along}, {by}, sum({value}) AS {value} FROM {{stored}} GROUP BY {along}, {by}),
-        totals AS (
-          SELECT *, sum({value}) OVER (PARTITION BY {by} ORDER BY {along}) AS {total} FROM counts JOIN changed USING ({by})
-        )
-        SELECT {along}, {by}, {value}, {total} FROM totals WHERE struct({along}) >= since
-        """,
-        stored=stored,
-    )
-    write_batch(changed, f"{root}/changed", batch_id)
-
-
-def read_running_totals(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:
-    """What :func:`write_running_totals` emitted last for each of ``keys``."""
-    return keyed_latest(read_batches(spark, f"{root}/changed"), keys, values)
-
-
 def text_batch_sink(root: str, render):
     """Each batch's rows rendered to text lines, one folder per batch."""
 

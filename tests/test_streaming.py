@@ -14,6 +14,7 @@ from logflow.streaming import access_jobs as aj
 from logflow.streaming import offset_jobs as oj
 from logflow.streaming import sinks
 from logflow.streaming import word_jobs as wj
+from logflow.streaming.running import read_running_totals
 
 
 def _drop(folder, name, lines, mtime):
@@ -142,7 +143,7 @@ def test_late_hours_change_the_totals_after_them(spark, tmp_path):
     blocks = spark.createDataFrame([(16777216, 33554431, "c|a|north|t|i")], "start_ip bigint, end_ip bigint, region_info string")
     folder, out = str(tmp_path / "log"), str(tmp_path / "out")
     aj.province_counts_by_hour(_message_stream(spark, folder, [*LATE, LATE[0]]), blocks, out, str(tmp_path / "checkpoint"))
-    found = sinks.read_running_totals(spark, out, ["batch_hour", "day", "province"], ["hits"]).collect()
+    found = read_running_totals(spark, out, ["batch_hour", "day", "province"], ["hits"]).collect()
     assert sorted((r.batch_hour, r.hits) for r in found) == [("2026-11-01-00", 1), ("2026-11-02-00", 2), ("2026-11-20-00", 4)]
 
 
@@ -175,7 +176,7 @@ def test_sql_counts_of_a_watched_folder(spark, tmp_path):
     query = wj.sql_counts_by_file(stream_text_files(spark, str(inbox)), out, str(tmp_path / "ck"), interval="1 second")
     try:
         query.processAllAvailable()
-        found = sinks.read_running_totals(spark, out, ["path", "word"], ["num", "cnt"]).collect()
+        found = read_running_totals(spark, out, ["path", "word"], ["num", "cnt"]).collect()
     finally:
         query.stop()
     assert {(os.path.basename(r.path), r.word, r.num, r.cnt) for r in found} == {
