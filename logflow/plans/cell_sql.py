@@ -63,7 +63,7 @@ SELECT row_key, replace(substr(row_key, 1, 13), '-', '') AS hour, substr(row_key
          CAST(('0x' || hex(cell_value))::UBIGINT::BIGINT AS BIGINT) END AS num
 FROM usage_cells
 WHERE table_name = 'access-log-hour' AND family = 'feature' AND qualifier = 'time'
-  AND regexp_full_match(row_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}[-_].+')
+  AND regexp_full_match(row_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}[-_].+', 's')
 """
 
 COUNTER_STORE_RECONCILE_SQL = r"""
