@@ -3,6 +3,7 @@ restarts leave results unchanged."""
 
 import os
 import time
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from logflow.streaming import access_jobs as aj
 from logflow.streaming import offset_jobs as oj
 from logflow.streaming import sinks
 from logflow.streaming import word_jobs as wj
+from logflow.streaming.runner import CHECKPOINT_CHECKSUMS, CHECKPOINT_FILES
 from logflow.streaming.running import read_running_totals
 
 
@@ -92,6 +94,25 @@ def test_watermarked_stream_equals_batch_replay(spark, tmp_path):
     assert spark.read.format("statestore").load(ck).count() == len([1 for _, end, _, _ in found if end > "2026-11-01 13:20:00"])
 
 
+def test_windows_keep_one_checksum_and_continue_older_checkpoints(spark, tmp_path, monkeypatch):
+    inbox, out, ck = tmp_path / "timed", str(tmp_path / "out"), tmp_path / "ck"
+    inbox.mkdir()
+    now = time.time() - 1000
+    _drop(str(inbox), "0.csv", ["2026-11-01 12:02:00,cat"], now)
+    with monkeypatch.context() as patched:  # a checkpoint begun with Spark's own settings
+        patched.setattr(wj, "light_local_checkpoints", lambda *_: nullcontext())
+        wj.watermarked_window_counts(stream_text_files(spark, str(inbox)), out, str(ck))
+    older = set(ck.rglob("*.delta.crc"))
+    _drop(str(inbox), "1.csv", ["2026-11-01 12:03:00,cat"], now + 1)
+    settings = [spark.conf.get(name, None) for name in (CHECKPOINT_FILES, CHECKPOINT_CHECKSUMS)]
+    wj.watermarked_window_counts(stream_text_files(spark, str(inbox)), out, str(ck))
+    assert [spark.conf.get(name, None) for name in (CHECKPOINT_FILES, CHECKPOINT_CHECKSUMS)] == settings
+    found = {(str(r.window_start), r.word, r["count"]) for r in wj.read_window_counts(spark, out, str(ck)).collect()}
+    assert found == {("2026-11-01 11:55:00", "cat", 2), ("2026-11-01 12:00:00", "cat", 2)}
+    newer = set(ck.rglob("*.delta.crc")) - older
+    assert newer and all(file.name.startswith(".") for file in newer)  # Hadoop's, none beside them
+
+
 def test_batch_text_files_layout(spark, tmp_path):
     lines = spark.createDataFrame([("p/1.txt", "a,b,a"), ("p/2.txt", "c")], "path string, line string")
     out = str(tmp_path / "out")
